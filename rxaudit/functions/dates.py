@@ -1,11 +1,14 @@
 """Dates read from export text, and workbook reporting periods.
 
 Formats are strftime style, as vendors configure them. Each format is turned into
-an anchored regular expression with the same field rules as Python's ``strptime``
+an anchored regular expression (where needed) with the same field rules as Python's ``strptime``
 (unpadded day and month allowed, two-digit years 69-99 in the 1900s and 00-68 in
 the 2000s, month names in any case), then the captured parts are assembled into an
 ISO date and read with ``try_to_date``, so impossible dates such as 02/30 fail and
-the next format is tried. Everything stays a JVM expression.
+the next format is tried. Formats whose fields are separated are read with Spark's
+own ``try_to_date`` and a translated pattern; formats with touching numeric
+fields (``%m%d%Y``) use the regex path, since Spark reads those at fixed width
+where ``strptime`` accepts unpadded fields. Everything stays a JVM expression.
 """
 
 from __future__ import annotations
@@ -72,15 +75,28 @@ def strftime_regex(fmt: str) -> tuple[str, list[str]]:
     return "".join(out), fields
 
 
-def _month_number(name: Column) -> Column:
-    low = F.lower(F.substring(name, 1, 3))
-    expr = F.lit(None).cast("int")
-    for n, m in enumerate(_MONTHS, start=1):
-        expr = F.when(low == m[:3], F.lit(n)).otherwise(expr)
-    return expr
+def _numeric_run(fmt: str) -> bool:
+    """True when two numeric fields touch (``%m%d%Y``): Spark parses those at fixed width."""
+    codes = re.findall(r"%(.)", fmt)
+    return bool(re.search(r"%[dmyYHMS]%[dmyYHMS]", fmt)) or not codes
 
 
-def _parse_with(t: Column, fmt: str) -> Column:
+def spark_pattern(fmt: str) -> str:
+    """The Spark datetime pattern for a strftime format with separated fields."""
+    table = {"d": "d", "m": "M", "Y": "yyyy", "y": "yy", "b": "MMM", "B": "MMMM", "H": "H", "M": "m", "S": "s"}
+    out, i = [], 0
+    while i < len(fmt):
+        if fmt[i] == "%" and i + 1 < len(fmt) and fmt[i + 1] in table:
+            out.append(table[fmt[i + 1]])
+            i += 2
+        else:
+            ch = fmt[i]
+            out.append(ch if not ch.isalpha() else f"'{ch}'")
+            i += 1
+    return "".join(out)
+
+
+def _regex_parse(t: Column, fmt: str) -> Column:
     rx, fields = strftime_regex(fmt)
     grp = {code: F.regexp_extract(t, rx, k + 1) for k, code in enumerate(fields)}
     if "Y" in grp:
@@ -90,16 +106,22 @@ def _parse_with(t: Column, fmt: str) -> Column:
         year = F.when(yy < 69, yy + 2000).otherwise(yy + 1900)
     else:
         year = F.lit(1900)
-    if "m" in grp:
-        month = grp["m"].cast("int")
-    elif "b" in grp or "B" in grp:
-        month = _month_number(grp.get("b", grp.get("B")))
-    else:
-        month = F.lit(1)
+    month = grp["m"].cast("int") if "m" in grp else F.lit(1)
     day = F.trim(grp["d"]).cast("int") if "d" in grp else F.lit(1)
     iso = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"),
                       F.lpad(month.cast("string"), 2, "0"), F.lpad(day.cast("string"), 2, "0"))
-    return F.when(t.rlike(rx), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(rx), F.try_to_date(iso, "yyyy-MM-dd"))
+
+
+def _parse_with(t: Column, fmt: str) -> Column:
+    """Read ``t`` with one strftime format; null when it does not read the whole text."""
+    if _numeric_run(fmt):
+        return _regex_parse(t, fmt)
+    d = F.try_to_date(t, spark_pattern(fmt))
+    if "%y" in fmt:
+        # two-digit years 69-99 belong to the 1900s
+        d = F.when(F.year(d) >= 2069, F.add_months(d, -1200)).otherwise(d)
+    return d
 
 
 _ISO = r"^(\d{4})-(\d{2})-(\d{2})([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
@@ -109,13 +131,11 @@ _NAMED = ("%b %d %Y", "%B %d %Y", "%b %d, %Y", "%B %d, %Y", "%d %b %Y", "%d %B %
 
 
 def _iso(t: Column) -> Column:
-    iso = F.concat_ws("-", F.regexp_extract(t, _ISO, 1), F.regexp_extract(t, _ISO, 2),
-                      F.regexp_extract(t, _ISO, 3))
-    return F.when(t.rlike(_ISO), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_ISO), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
 
 
 def parse_date(c: Column, vendor_format: str | Column | None = None,
-               formats: list[str] | tuple[str, ...] = ()) -> Column:
+               formats: list[str] | tuple[str, ...] = (), cleaned: bool = False) -> Column:
     """Export date text → date.
 
     Blank or null gives null. Otherwise the first reading that consumes the whole
@@ -125,8 +145,10 @@ def parse_date(c: Column, vendor_format: str | Column | None = None,
 
     ``vendor_format`` may be a column (one format per row); then ``formats`` must
     list its distinct values, since each format compiles to its own expression.
+    With ``cleaned`` the input is already trimmed with blanks as null, which keeps
+    the expression small.
     """
-    t = blank_to_null(c)
+    t = c if cleaned else blank_to_null(c)
     if isinstance(vendor_format, Column):
         fmt_col = F.coalesce(vendor_format, F.lit(DEFAULT_FORMAT))
         first = F.lit(None).cast("date")
@@ -148,7 +170,7 @@ def parse_period(text: Column, file_name: Column) -> Column:
     lo = F.trim(F.split_part(text, F.lit("-"), F.lit(1)))
     hi = F.trim(F.split_part(text, F.lit("-"), F.lit(2)))
     both = text.isNotNull() & (lo != "") & (hi != "")
-    fdate = F.try_to_date(F.split_part(file_name, F.lit("_"), F.lit(1)), F.lit("yyyy-MM-dd"))
+    fdate = F.try_to_date(F.split_part(file_name, F.lit("_"), F.lit(1)), "yyyy-MM-dd")
     start = F.when(both, _parse_with(lo, "%m/%d/%y")).otherwise(fdate)
     end = F.when(both, _parse_with(hi, "%m/%d/%y")).otherwise(fdate)
     return F.struct(start.alias("period_start"), end.alias("period_end"))

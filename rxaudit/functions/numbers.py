@@ -10,24 +10,25 @@ from rxaudit.functions.text import blank_to_null, strip_ws
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
-def read_number(c: Column) -> Column:
+def read_number(c: Column, cleaned: bool = False) -> Column:
     """Trimmed text read as a decimal number; null when it is not one."""
-    t = strip_ws(c)
+    t = c if cleaned else strip_ws(c)
     return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
 
 
-def parse_quantity(c: Column, thousands: bool | Column = False) -> Column:
+def parse_quantity(c: Column, thousands: bool | Column = False, cleaned: bool = False) -> Column:
     """Quantity text → number. Blank or null is 0; the sign is kept.
 
     With ``thousands`` (distributor files) commas are removed first, so
-    ``1,200`` reads as 1200. Unreadable text gives null.
+    ``1,200`` reads as 1200. Unreadable text gives null. With ``cleaned`` the
+    input is already trimmed with blanks as null.
     """
-    t = blank_to_null(c)
+    t = c if cleaned else blank_to_null(c)
     if isinstance(thousands, Column):
         t = F.when(thousands, F.regexp_replace(t, ",", "")).otherwise(t)
     elif thousands:
         t = F.regexp_replace(t, ",", "")
-    return F.when(t.isNull(), F.lit(0.0)).otherwise(read_number(t))
+    return F.when(t.isNull(), F.lit(0.0)).otherwise(read_number(t, cleaned=True))
 
 
 def units_to_packs(quantity: Column, pack_size: Column) -> Column:

@@ -16,8 +16,7 @@ def strip_ws(c: Column) -> Column:
 
 def blank_to_null(c: Column) -> Column:
     """Null when the text is empty after trimming; else the trimmed text."""
-    t = strip_ws(c)
-    return F.when(t == "", F.lit(None)).otherwise(t)
+    return F.nullif(strip_ws(c), F.lit(""))
 
 
 def clean_cell(c: Column, null_tokens: tuple[str, ...] = ()) -> Column:

@@ -48,3 +48,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one job's outputs."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
+
+    Used where a result is read several times (per-file facts joined back), so
+    the upstream work runs once and a lost executor does not replay it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
