@@ -64,10 +64,13 @@ def normalize_bin(c: Column) -> Column:
     )
 
 
-def default_number(c: Column, null_tokens: tuple[str, ...] = ("#MULTIVALUE",)) -> Column:
-    """Workbook measure text → number; missing, NaN and the -1 placeholder → 0."""
-    t = blank_to_null(c)
-    n = read_number(t)
+def default_number(c: Column, null_tokens: tuple[str, ...] = ("#MULTIVALUE",), cleaned: bool = False) -> Column:
+    """Workbook measure text → number; missing, NaN and the -1 placeholder → 0.
+
+    With ``cleaned`` the input is already trimmed with blanks as null.
+    """
+    t = c if cleaned else blank_to_null(c)
+    n = read_number(t, cleaned=True)
     is_nan = F.lower(t).isin("nan", "+nan", "-nan")
     missing = t.isNull() | t.isin(list(null_tokens)) | is_nan
     return F.when(missing, F.lit(0.0)).when(n == -1, F.lit(0.0)).otherwise(n)

@@ -29,38 +29,38 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def write_runs(df: DataFrame, path: str, runs: DataFrame | None = None, run_col: str = "run_id") -> str:
-    """Replace the rows of ``runs`` (default: the runs present in ``df``) with ``df``'s rows.
+def write_runs(df: DataFrame, path: str, runs: DataFrame | None = None, key: str = "run_id") -> str:
+    """Replace the rows of ``runs`` (default: the keys present in ``df``) with ``df``'s rows.
 
-    Returns the batch id written.
+    ``key`` is the replacement unit: ``run_id`` for facts, ``file_name`` for
+    workbook loads. Returns the batch id written.
     """
-    spark = df.sparkSession
     batch = uuid.uuid4().hex
     (df.withColumn("batch", F.lit(batch))
-     .write.mode("append").partitionBy("batch", run_col).parquet(os.path.join(path, "data")))
-    replaced = (runs if runs is not None else df).select(run_col).distinct()
-    (replaced.select(F.col(run_col).alias("run_id"), F.lit(batch).alias("batch"),
+     .write.mode("append").partitionBy("batch", key).parquet(os.path.join(path, "data")))
+    replaced = (runs if runs is not None else df).select(key).distinct()
+    (replaced.select(F.col(key).alias("key"), F.lit(batch).alias("batch"),
                      F.current_timestamp().alias("written_at"))
      .coalesce(1).write.mode("append").parquet(os.path.join(path, "manifest")))
-    spark.catalog.clearCache()
     return batch
 
 
-def read_runs(spark: SparkSession, path: str, run_ids: list[str] | None = None,
-              run_col: str = "run_id") -> DataFrame:
-    """The current rows of the store, optionally of some runs only (pruned at the scan)."""
+def read_runs(spark: SparkSession, path: str, keys: list[str] | None = None, key: str = "run_id") -> DataFrame:
+    """The current rows of the store, optionally of some keys only (pruned at the scan)."""
     data_path, man_path = os.path.join(path, "data"), os.path.join(path, "manifest")
     if not _exists(spark, man_path):
         raise FileNotFoundError(path)
     man = spark.read.parquet(man_path)
-    if run_ids is not None:
-        man = man.where(F.col("run_id").isin(list(run_ids)))
-    current = (man.groupBy("run_id").agg(F.max(F.struct("written_at", "batch")).alias("_c"))
-               .select(F.col("run_id").alias(run_col), F.col("_c.batch").alias("batch")))
+    if keys is not None:
+        man = man.where(F.col("key").isin(list(keys)))
+    current = (man.groupBy("key").agg(F.max(F.struct("written_at", "batch")).alias("_c"))
+               .select(F.col("key").alias(key), F.col("_c.batch").alias("batch")))
+    if not _exists(spark, data_path):
+        return spark.read.parquet(man_path).limit(0).select(F.col("key").alias(key))
     data = spark.read.parquet(data_path)
-    if run_ids is not None:
-        data = data.where(F.col(run_col).isin(list(run_ids)))
-    return data.join(current, [run_col, "batch"]).drop("batch")
+    if keys is not None:
+        data = data.where(F.col(key).isin(list(keys)))
+    return data.join(current, [key, "batch"]).drop("batch")
 
 
 def read_table(facts: DataFrame, run_ids: list[str]) -> DataFrame:
