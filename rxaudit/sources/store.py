@@ -3,7 +3,8 @@
 Layout under the store folder::
 
     data/batch=<id>/run_id=<run>/part-*.parquet   rows, appended per write
-    manifest/part-*.parquet                        (run_id, batch, written_at)
+    manifest/part-*.parquet                        (key, batch, written_at)
+    schema/part-*.parquet                          zero rows: the table's schema
 
 A write appends its rows under a fresh batch id, then appends one manifest row
 for every run it replaces (including runs that now have no rows). Readers keep,
@@ -36,6 +37,7 @@ def write_runs(df: DataFrame, path: str, runs: DataFrame | None = None, key: str
     workbook loads. Returns the batch id written.
     """
     batch = uuid.uuid4().hex
+    df.limit(0).write.mode("ignore").parquet(os.path.join(path, "schema"))
     (df.withColumn("batch", F.lit(batch))
      .write.mode("append").partitionBy("batch", key).parquet(os.path.join(path, "data")))
     replaced = (runs if runs is not None else df).select(key).distinct()
@@ -55,9 +57,11 @@ def read_runs(spark: SparkSession, path: str, keys: list[str] | None = None, key
         man = man.where(F.col("key").isin(list(keys)))
     current = (man.groupBy("key").agg(F.max(F.struct("written_at", "batch")).alias("_c"))
                .select(F.col("key").alias(key), F.col("_c.batch").alias("batch")))
-    if not _exists(spark, data_path):
-        return spark.read.parquet(man_path).limit(0).select(F.col("key").alias(key))
-    data = spark.read.parquet(data_path)
+    schema = spark.read.parquet(os.path.join(path, "schema")).schema.add("batch", "string")
+    if _exists(spark, data_path):
+        data = spark.read.schema(schema).parquet(data_path)
+    else:
+        data = spark.createDataFrame([], schema)
     if keys is not None:
         data = data.where(F.col(key).isin(list(keys)))
     return data.join(current, [key, "batch"]).drop("batch")
