@@ -58,3 +58,35 @@ def cut_lineage(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable in executor tasks (zipped once per session).
+
+    Needed where tasks run library Python (file decoders, grouped pandas steps).
+    """
+    import importlib
+    import zipfile
+
+    mod = importlib.import_module(package) if isinstance(package, str) else package
+    name = mod.__name__.split(".")[0]
+    key = (id(spark.sparkContext), name)
+    if key in _SHIPPED:
+        return
+    top = importlib.import_module(name)
+    pkg_dir = os.path.dirname(os.path.abspath(top.__file__))
+    base = os.path.dirname(pkg_dir)
+    out = os.path.join(tempfile.mkdtemp(prefix="rxaudit-code-"), f"{name}.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _dirs, files in os.walk(pkg_dir):
+            if "__pycache__" in root:
+                continue
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(out)
+    _SHIPPED.add(key)
