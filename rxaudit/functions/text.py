@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing white space, Unicode included (Java regex \s is ASCII-only).
-_WS = r"^[\s\p{Z}\x1c-\x1f\x85]+|[\s\p{Z}\x1c-\x1f\x85]+$"
+# Every white-space character (as Python's str.isspace defines it), Unicode included.
+WHITESPACE = "".join(chr(i) for i in range(0x3001) if chr(i).isspace())
 
 
 def strip_ws(c: Column) -> Column:
-    """Trim leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(c, _WS, "")
+    """Trim leading and trailing white space, Unicode spaces included (no regex)."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column) -> Column:

@@ -38,6 +38,15 @@ def clean_files_query(spark: SparkSession, folder: str, write: bool = True) -> D
     return rows
 
 
+def export_cleaned_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one cleaned CSV per upload and return the written files' lines."""
+    from rxaudit.sources.export import export_cleaned, read_lines
+
+    rows, _issues = C.clean_files(_grid(spark, folder))
+    path = export_cleaned(rows.select("upload_id", "row_no", "header", "cells"), new_work_dir(spark, "cleaned"))
+    return read_lines(spark, path)
+
+
 def clean_issues_query(spark: SparkSession, folder: str) -> DataFrame:
     return C.clean_files(_grid(spark, folder))[1]
 
@@ -85,7 +94,8 @@ def detect_columns(grid: DataFrame, max_rows: int = 1000) -> DataFrame:
     from rxaudit.operators.grid import join_on_file
     ranked = join_on_file(g.select(*keys, "row_no"), cand.select(*keys, F.col("_c.row_no").alias("_cr")), keys)
     before = ranked.groupBy(*keys).agg(F.count_if(F.col("row_no") < F.col("_cr")).alias("_before"))
-    out = join_on_file(cand, before, keys, "left")
+    files = grid.select(*keys).distinct()
+    out = join_on_file(join_on_file(files, cand, keys, "left"), before, keys, "left")
     names = F.transform(F.col("_c.cells"), lambda c: strip_ws(c))
     return out.select(*keys, F.when(F.col("_c").isNotNull() & (F.coalesce("_before", F.lit(0)) < max_rows), names)
                       .alias("columns"))
