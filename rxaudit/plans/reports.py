@@ -23,8 +23,14 @@ def _kept(t: Tables, overrides: Overrides | None = None) -> tuple[DataFrame, Dat
 
 
 def distributor_columns(distributors: DataFrame) -> list[tuple[str, str]]:
-    """(code, description) of every distributor, in table order (a fixed 35-row lookup)."""
-    rows = distributors.select("code", "description").collect()
+    """(code, description) of every distributor (a fixed 35-row lookup), in column order.
+
+    Codes end in their sequence number (``ALDE00`` … ``GOLD34``); columns follow
+    that number, then the code, so the order does not depend on file row order.
+    """
+    seq = F.regexp_extract("code", r"(\d+)$", 1)
+    rows = (distributors.select("code", "description", F.when(seq != "", seq.cast("long")).alias("_seq"))
+            .orderBy(F.col("_seq").asc_nulls_last(), "code").collect())
     return [(r["code"], r["description"]) for r in rows]
 
 
