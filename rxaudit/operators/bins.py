@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxaudit.operators.lookups import small
+
 from rxaudit.functions.ndc import format_ndc
 from rxaudit.operators.reconcile import (
     DESCRIPTORS,
@@ -45,12 +47,12 @@ def group_pairs(bins: DataFrame) -> DataFrame:
 
 def assign_groups(fills: DataFrame, bins: DataFrame) -> DataFrame:
     """Each fill once per group listing its BIN (pairs counted once); null BIN never matches."""
-    return fills.join(F.broadcast(group_pairs(bins)), "bin")
+    return fills.join(small(group_pairs(bins)), "bin")
 
 
 def unassigned(fills: DataFrame, bins: DataFrame) -> DataFrame:
     """Fills whose BIN is null or in no group."""
-    listed = F.broadcast(bins.select("bin").dropDuplicates())
+    listed = small(bins.select("bin").dropDuplicates())
     return fills.join(listed, "bin", "left_anti")
 
 
@@ -62,8 +64,8 @@ def fills_by_group(fills: DataFrame, bins: DataFrame) -> DataFrame:
 
 def fills_by_group_compat(fills: DataFrame, bins: DataFrame) -> DataFrame:
     """Grouped and miscellaneous fills under the reference's rules, repeats kept."""
-    grouped = fills.join(F.broadcast(bins.select("bin_group", "bin")), "bin")
-    listed = F.broadcast(bins.select("bin").dropDuplicates())
+    grouped = fills.join(small(bins.select("bin_group", "bin")), "bin")
+    listed = small(bins.select("bin").dropDuplicates())
     runs_grouped = grouped.select("run_id").dropDuplicates().withColumn("_any_grouped", F.lit(True))
     misc = (fills.join(listed, "bin", "left_anti")
             .join(runs_grouped, "run_id", "left")

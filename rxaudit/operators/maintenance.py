@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxaudit.operators.lookups import small
+
 
 def replace_bin_list(bins: DataFrame, group: str, upload: DataFrame, column: str = "bin") -> DataFrame:
     """``bins`` with ``group``'s members replaced by the distinct non-null uploaded values."""
@@ -35,7 +37,7 @@ def replace_mappings(mappings: DataFrame, new: DataFrame, volume_group_num: int
              & (F.col("_s").isNull() | F.col("software").eqNullSafe(F.col("_s")))
              & (F.col("_d").isNull() | F.col("distributor_id").eqNullSafe(F.col("_d"))))
     owned = mappings.where(owner)
-    doomed = owned.join(F.broadcast(keys), match, "left_semi")
+    doomed = owned.join(small(keys), match, "left_semi")
     cols = mappings.columns
     kept = mappings.join(doomed.select("mapping_id"), "mapping_id", "left_anti").select(*cols)
     stamped = new.withColumn("volume_group_num", F.lit(volume_group_num).cast("long")) \

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxaudit.operators.lookups import small
+
 from rxaudit.functions.text import strip_ws
 from rxaudit.operators.grid import positions
 
@@ -54,10 +56,10 @@ def classify_files(files: DataFrame, distributors: DataFrame, aliases: DataFrame
     vendor = F.when(F.size(parts) >= 2, F.element_at(parts, 2))
     f = files.select("upload_id", kind.alias("kind"), F.when(kind.isNotNull(), vendor).alias("vendor"),
                      F.lower(vendor).alias("_v"))
-    dist = F.broadcast(distributors.select(F.lower("description").alias("_v"), F.col("id").alias("distributor_id"))
+    dist = small(distributors.select(F.lower("description").alias("_v"), F.col("id").alias("distributor_id"))
                        .groupBy("_v").agg(F.min("distributor_id").alias("distributor_id"))
                        .withColumn("kind", F.lit(DISTRIBUTOR)))
-    soft = F.broadcast(aliases.where(F.col("software").isNotNull())
+    soft = small(aliases.where(F.col("software").isNotNull())
                        .select(F.lower("software").alias("_v"), "software")
                        .groupBy("_v").agg(F.min("software").alias("software"))
                        .withColumn("kind", F.lit(PHARMACY)))
@@ -82,9 +84,9 @@ def visible_aliases(uploads: DataFrame, aliases: DataFrame, roster: DataFrame) -
     Aliases match on kind and vendor and are global, shared with the uploading
     pharmacy's volume group, or owned by that pharmacy.
     """
-    vg = F.broadcast(roster.select("pharmacy_id", F.col("volume_group_num").alias("_vg")))
+    vg = small(roster.select("pharmacy_id", F.col("volume_group_num").alias("_vg")))
     u = uploads.join(vg, "pharmacy_id", "left")
-    a = F.broadcast(aliases.select(
+    a = small(aliases.select(
         "kind", F.col("distributor_id").alias("_a_dist"), F.col("software").alias("_a_soft"),
         F.col("volume_group_num").alias("_a_vg"), F.col("pharmacy_id").alias("_a_ph"), "target",
         decode_escapes(F.col("source_name")).alias("alias"), "date_format"))

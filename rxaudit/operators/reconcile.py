@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxaudit.operators.lookups import small
+
 from rxaudit.functions.ndc import format_ndc
 from rxaudit.functions.numbers import pack_divisor, units_to_packs
 
@@ -49,7 +51,7 @@ def map_total(m: Column) -> Column:
 
 def counted_lines(lines: DataFrame, distributors: DataFrame) -> DataFrame:
     """Purchase lines of a known distributor, with its description as ``distributor``."""
-    d = F.broadcast(distributors.select(F.col("id").alias("distributor_id"),
+    d = small(distributors.select(F.col("id").alias("distributor_id"),
                                         F.col("description").alias("distributor")))
     return lines.join(d, "distributor_id")
 

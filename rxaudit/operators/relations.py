@@ -13,10 +13,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxaudit.operators.lookups import small
+
 
 def resolve_scope(principals: DataFrame, roster: DataFrame) -> DataFrame:
     """Per user: scope (pharmacy, volume_group, admin, none), pharmacy, group number, admin flag."""
-    r = F.broadcast(roster.select("pharmacy_id", F.col("volume_group_num").alias("_ph_vg")))
+    r = small(roster.select("pharmacy_id", F.col("volume_group_num").alias("_ph_vg")))
     j = principals.join(r, "pharmacy_id", "left")
     scope = (F.when(F.col("pharmacy_id").isNotNull(), "pharmacy")
              .when(F.col("volume_group_num").isNotNull(), "volume_group")
@@ -35,7 +37,7 @@ def visible_runs(principals: DataFrame, roster: DataFrame, runs: DataFrame, file
     up = files.select("run_id", "pharmacy_id").distinct()
     by_ph = sc.where(~F.col("admin") & (F.col("scope") == "pharmacy")).select("user_id", "pharmacy_id") \
         .join(up, "pharmacy_id").select("user_id", "run_id")
-    members = F.broadcast(roster.where(F.col("volume_group_num").isNotNull())
+    members = small(roster.where(F.col("volume_group_num").isNotNull())
                           .select("pharmacy_id", F.col("volume_group_num").alias("group_num")))
     by_vg = sc.where(~F.col("admin") & (F.col("scope") == "volume_group")).select("user_id", "group_num") \
         .join(members, "group_num").join(up, "pharmacy_id").select("user_id", "run_id")
@@ -172,6 +174,7 @@ def global_positions(df: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
         run += n
     off = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _off long")
     within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    # the offsets have one row per partition of the sort
     return s.join(F.broadcast(off), "_pid").withColumn("position", F.col("_off") + within + 1) \
         .drop("_pid", "_mid", "_off")
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxaudit.operators.lookups import small
+
 from rxaudit.functions.dates import parse_period
 from rxaudit.functions.numbers import default_number, read_number
 from rxaudit.functions.text import clean_cell, strip_ws
@@ -183,7 +185,7 @@ def periods(grid: DataFrame) -> DataFrame:
 
 def campus_links(roster: DataFrame) -> DataFrame:
     """Campus number → lowest pharmacy id on that campus (a fixed roster, broadcast)."""
-    return F.broadcast(roster.where(F.col("campus_master").isNotNull())
+    return small(roster.where(F.col("campus_master").isNotNull())
                        .groupBy(F.col("campus_master").alias("campus_number"))
                        .agg(F.min("pharmacy_id").alias("pharmacy_id")))
 

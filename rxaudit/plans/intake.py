@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxaudit.operators.lookups import small
+
 from rxaudit.functions.dates import DEFAULT_FORMAT, parse_date
 from rxaudit.functions.ndc import normalize_ndc
 from rxaudit.functions.numbers import normalize_bin, parse_quantity
@@ -291,7 +293,7 @@ def preview_upload_query(spark, folder):
     ups = cls.join(det, "upload_id")
     req = t.column_aliases.where((F.col("kind") == M.DISTRIBUTOR) & F.col("target").isin("ndc", "quantity", "drug_name")) \
         .select("distributor_id", "target", M.match_key(M.decode_escapes(F.col("source_name"))).alias("key"))
-    pairs = ups.select("upload_id", "distributor_id", "columns").join(F.broadcast(req), "distributor_id")
+    pairs = ups.select("upload_id", "distributor_id", "columns").join(small(req), "distributor_id")
     hit = F.exists(F.coalesce(F.col("columns"), F.array().cast("array<string>")),
                    lambda c: M.match_key(c) == F.col("key"))
     per = pairs.groupBy("upload_id", "target").agg(F.bool_or(hit).alias("present"))
