@@ -54,3 +54,10 @@ SELECT run_id, list_sort(list_distinct(list(f))) AS files FROM t
 WHERE f <> '' AND (suffix(f, '.csv') OR suffix(f, '.xls') OR suffix(f, '.xlsx'))
 GROUP BY run_id
 """
+
+ISSUE_DIGEST_SQL = """
+SELECT run_id, type, count(*) AS issues, count(*) FILTER (WHERE severity IS DISTINCT FROM 'WA') AS blocking,
+       coalesce(list_sort(list_distinct(list(severity) FILTER (WHERE severity IS NOT NULL))), []) AS severities,
+       arg_min(message, (logged_at, issue_id)) AS first_message
+FROM issue_log GROUP BY run_id, type
+"""

@@ -302,3 +302,7 @@ def preview_upload_query(spark, folder):
     out = ups.select("upload_id", "columns").join(miss, "upload_id", "left")
     missing = F.coalesce(F.col("missing"), F.array().cast("array<string>"))
     return out.select("upload_id", "columns", missing.alias("missing"), (F.size(missing) == 0).alias("ok"))
+
+
+def issue_digest_query(spark, folder):
+    return V.issue_digest(Tables(spark, folder).issue_log)

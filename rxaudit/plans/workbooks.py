@@ -206,3 +206,11 @@ def digits_only_query(spark, folder):
     v = r.select(F.lit("phone").alias("column"), F.col("phone").alias("value")).unionByName(
         r.select(F.lit("zip").alias("column"), F.col("zip").alias("value"))).distinct()
     return v.select("column", "value", digits_only(F.col("value")).alias("digits"))
+
+
+def campus_period_sales_query(spark, folder):
+    """Campus totals per reporting period: one row per campus number and period start."""
+    acc = _accounts(spark, folder)
+    return acc.groupBy("campus_number", "period_start").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("total_sales").alias("total_sales"),
+        F.sum("rx_sales").alias("rx_sales"))

@@ -19,6 +19,7 @@ CASES = [
     (workbooks.digits_only_query, S.DIGITS_ONLY_SQL),
     (catalog.pharmacy_profiles_query, S.PHARMACY_PROFILES_SQL),
     (intake.failed_files_query, S.FAILED_FILES_SQL),
+    (intake.issue_digest_query, S.ISSUE_DIGEST_SQL),
 ]
 
 
@@ -27,3 +28,14 @@ def test_matches_sql(spark, sf01, query, sql):
     got = rows_of(query(spark, sf01))
     want = duck_rows(sf01, sql, TABLES)
     assert got == want
+
+
+def test_campus_period_sales_adds_up_to_campus_sales(spark, sf01):
+    from pyspark.sql import functions as F
+
+    per = workbooks.campus_period_sales_query(spark, sf01).groupBy("campus_number").agg(
+        F.sum("accounts").alias("a"), F.sum("total_sales").alias("t"))
+    whole = workbooks.campus_sales_query(spark, sf01).select("campus_number", "accounts", "total_sales")
+    got = sorted((r[0], r[1], round(r[2], 4)) for r in per.collect())
+    want = sorted((r[0], r[1], round(r[2], 4)) for r in whole.collect())
+    assert got == want
