@@ -32,8 +32,10 @@ def resolve_scope(principals: DataFrame, roster: DataFrame) -> DataFrame:
 def visible_runs(principals: DataFrame, roster: DataFrame, runs: DataFrame, files: DataFrame) -> DataFrame:
     """(user_id, run_id) pairs: admins see every run; others runs with an upload in their scope."""
     sc = resolve_scope(principals, roster)
-    admins = sc.where(F.col("admin")).select("user_id", F.lit(1).alias("_k")).join(
-        runs.select("run_id", F.lit(1).alias("_k")), "_k").drop("_k")
+    # Every admin sees every run: the output is that product, so the bounded
+    # admin list is broadcast and the runs are streamed partition by partition.
+    admins = runs.select("run_id", F.lit(1).alias("_k")).join(
+        small(sc.where(F.col("admin")).select("user_id", F.lit(1).alias("_k"))), "_k").drop("_k")
     up = files.select("run_id", "pharmacy_id").distinct()
     by_ph = sc.where(~F.col("admin") & (F.col("scope") == "pharmacy")).select("user_id", "pharmacy_id") \
         .join(up, "pharmacy_id").select("user_id", "run_id")
@@ -41,7 +43,7 @@ def visible_runs(principals: DataFrame, roster: DataFrame, runs: DataFrame, file
                           .select("pharmacy_id", F.col("volume_group_num").alias("group_num")))
     by_vg = sc.where(~F.col("admin") & (F.col("scope") == "volume_group")).select("user_id", "group_num") \
         .join(members, "group_num").join(up, "pharmacy_id").select("user_id", "run_id")
-    return admins.unionByName(by_ph).unionByName(by_vg).distinct()
+    return admins.unionByName(by_ph).unionByName(by_vg).distinct().select("user_id", "run_id")
 
 
 def visible_mappings(principals: DataFrame, roster: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -53,10 +55,12 @@ def visible_mappings(principals: DataFrame, roster: DataFrame, aliases: DataFram
     a = aliases.select("mapping_id", F.col("volume_group_num").alias("_a_vg"), F.col("pharmacy_id").alias("_a_ph"))
     owner = F.when(F.col("_a_vg").isNotNull(), "volume_group").otherwise("admin")
     is_global = F.col("_a_vg").isNull() & F.col("_a_ph").isNull()
-    admins = sc.where(F.col("scope") == "admin").select("user_id", F.lit(1).alias("_k")) \
-        .join(a.withColumn("_k", F.lit(1)), "_k")
-    glob = sc.where(F.col("scope").isin("pharmacy", "volume_group")).select("user_id", F.lit(1).alias("_k")) \
-        .join(a.where(is_global).withColumn("_k", F.lit(1)), "_k")
+    # Admins see every mapping and scoped users every global one: broadcast the
+    # bounded user lists and stream the mappings, so the product spreads over tasks.
+    admins = a.withColumn("_k", F.lit(1)).join(
+        small(sc.where(F.col("scope") == "admin").select("user_id", F.lit(1).alias("_k"))), "_k")
+    glob = a.where(is_global).withColumn("_k", F.lit(1)).join(
+        small(sc.where(F.col("scope").isin("pharmacy", "volume_group")).select("user_id", F.lit(1).alias("_k"))), "_k")
     by_vg = sc.where(F.col("scope").isin("pharmacy", "volume_group") & F.col("group_num").isNotNull()) \
         .select("user_id", F.col("group_num").alias("_a_vg")).join(a, "_a_vg")
     by_ph = sc.where(F.col("scope") == "pharmacy").select("user_id", F.col("pharmacy_id").alias("_a_ph")) \
