@@ -6,7 +6,7 @@ lookup is a small fixed table and is broadcast, so assigning groups is a
 map-side join with no shuffle of the fills.
 
 By default each (group, BIN) pair counts once however often it is listed, and
-null BINs are miscellaneous. The ``*_compat`` forms reproduce the reference:
+null BINs are miscellaneous. The ``*_compat`` forms reproduce the legacy reports:
 every listing joins (a BIN listed twice doubles its fills), and ungrouped means
 ``bin NOT IN (grouped bins of the run)``, which loses null BINs as soon as any
 fill of the run is grouped.
@@ -63,7 +63,7 @@ def fills_by_group(fills: DataFrame, bins: DataFrame) -> DataFrame:
 
 
 def fills_by_group_compat(fills: DataFrame, bins: DataFrame) -> DataFrame:
-    """Grouped and miscellaneous fills under the reference's rules, repeats kept."""
+    """Grouped and miscellaneous fills under the legacy report rules, repeats kept."""
     grouped = fills.join(small(bins.select("bin_group", "bin")), "bin")
     listed = small(bins.select("bin").dropDuplicates())
     runs_grouped = grouped.select("run_id").dropDuplicates().withColumn("_any_grouped", F.lit(True))
@@ -113,7 +113,7 @@ def bin_report(fills_kept: DataFrame, lines_kept: DataFrame, distributors: DataF
 
 def bin_summary_long(fills_kept: DataFrame, lines_kept: DataFrame, distributors: DataFrame,
                      bins: DataFrame) -> DataFrame:
-    """The reference's BIN summary before pivoting: one row per variant and distributor.
+    """The legacy BIN summary before pivoting: one row per variant and distributor.
 
     Grouped and miscellaneous branches are combined with whole-row duplicates
     removed (a SQL ``UNION``).
@@ -137,7 +137,7 @@ def first_variant(df: DataFrame) -> DataFrame:
 
 def bin_report_compat(fills_kept: DataFrame, lines_kept: DataFrame, distributors: DataFrame,
                       bins: DataFrame) -> DataFrame:
-    """The reference's BIN report: a row per variant, differences from the first variant."""
+    """The legacy BIN report: a row per variant, differences from the first variant."""
     long = bin_summary_long(fills_kept, lines_kept, distributors, bins).withColumn(
         "ndc", format_ndc(F.col("ndc")))
     long = long.select(

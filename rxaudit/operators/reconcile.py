@@ -12,7 +12,7 @@ Both aggregations are partial (map-side) then final, so a hot drug code such as
 the all-zero "missing" code never lands whole in one task before it is reduced.
 Distributors are a fixed 35-row lookup and are broadcast.
 
-``reconcile_compat`` reproduces the reference numbers, where the join pairs every
+``reconcile_compat`` reproduces the legacy report numbers, where the join pairs every
 dispensing variant with every purchase spelling of a code. The pairs are never
 materialised: each side is reduced first and the pair sums are products of
 per-side sums and counts, which is exact.
@@ -139,7 +139,7 @@ def pivot_distributors(long: DataFrame, codes: list[tuple[str, str]]) -> DataFra
 
 
 def compat_dispense_groups(fills: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Dispensing variant groups as the reference forms them (raw code, nulls together)."""
+    """Dispensing variant groups as the legacy report forms them (raw code, nulls together)."""
     g = fills.groupBy("run_id", *keys, "ndc", *DESCRIPTORS).agg(
         F.sum("quantity").alias("units"), F.sum("ins_paid").alias("ins_paid"),
         F.sum("copay").alias("copay"), F.count(F.lit(1)).alias("fills"))
@@ -147,7 +147,7 @@ def compat_dispense_groups(fills: DataFrame, keys: tuple[str, ...] = ()) -> Data
 
 
 def reconcile_compat(fills_kept: DataFrame, lines_kept: DataFrame, distributors: DataFrame) -> DataFrame:
-    """The reference's reconciliation numbers, with its join fan-out.
+    """The legacy reconciliation numbers, with their join fan-out.
 
     Every dispensing group (run, raw code, four descriptors) pairs with every
     purchase group (run, raw code, distributor, spelling). Per (run, code,

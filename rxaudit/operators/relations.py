@@ -152,7 +152,7 @@ def select_fields(df: DataFrame, include: list[str] | None = None, exclude: list
 
 
 def sort_keys(keys: list[tuple[str, str]]) -> list[Column]:
-    """Sort columns in the reference database's null order: ascending nulls last, descending nulls first."""
+    """Sort columns in PostgreSQL's null order: ascending nulls last, descending nulls first."""
     out = []
     for name, direction in keys:
         out.append(F.col(name).desc_nulls_first() if direction == "desc" else F.col(name).asc_nulls_last())
