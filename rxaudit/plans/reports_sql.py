@@ -131,3 +131,92 @@ GROUP BY run_id
 
 SHORT_DRUGS_SQL = "SELECT run_id, ndc, drug_name, units, total, -difference AS shortfall FROM (" + RECONCILE_SQL + \
     ") WHERE difference < 0"
+
+# The legacy reconciliation, written the literal way: every dispensing variant
+# group is paired with every purchase spelling group of the same run and code.
+RECONCILE_COMPAT_SQL = "WITH " + KEPT_ROWS_CTE + """,
+dg AS (
+  SELECT run_id, ndc, brand, strength, drug_name, pack_size, sum(quantity) AS units, sum(ins_paid) AS ins_paid,
+         sum(copay) AS copay, count(*) AS fills,
+         sum(quantity) / coalesce(nullif(TRY_CAST(trim(pack_size) AS DOUBLE), 0), 1) AS packs
+  FROM kept_fills GROUP BY run_id, ndc, brand, strength, drug_name, pack_size
+),
+pg AS (SELECT run_id, ndc, distributor, drug_name AS p_name, sum(quantity) AS q FROM counted GROUP BY ALL),
+pairs AS (
+  SELECT coalesce(d.run_id, p.run_id) AS run_id, coalesce(d.ndc, p.ndc) AS ndc, p.distributor, d.brand, d.strength,
+         d.drug_name, d.pack_size, d.packs, d.units, d.ins_paid, d.copay, d.fills, p.p_name, p.q
+  FROM dg d FULL OUTER JOIN pg p ON d.run_id = p.run_id AND d.ndc = p.ndc
+),
+per AS (
+  SELECT run_id, ndc, distributor, max(brand) AS brand, max(strength) AS strength,
+         coalesce(max(drug_name), max(p_name)) AS drug_name, max(pack_size) AS pack_size, sum(packs) AS packs,
+         sum(units) AS units, sum(ins_paid) AS ins_paid, sum(copay) AS copay, sum(fills) AS fills, sum(q) AS purchased
+  FROM pairs GROUP BY run_id, ndc, distributor
+),
+fmt AS (
+  SELECT run_id, {fmt} AS ndc, brand, strength, drug_name, pack_size, coalesce(packs, 0) AS packs,
+         coalesce(units, 0) AS units, CASE WHEN isnan(ins_paid) THEN 0 ELSE coalesce(ins_paid, 0) END AS ins_paid,
+         CASE WHEN isnan(copay) THEN 0 ELSE coalesce(copay, 0) END AS copay, coalesce(fills, 0) AS fills,
+         distributor, purchased
+  FROM per
+),
+merged AS (
+  SELECT run_id, ndc, brand, strength, drug_name, pack_size, packs, units, ins_paid, copay, fills, distributor,
+         sum(purchased) AS purchased
+  FROM fmt GROUP BY ALL
+)
+SELECT run_id, ndc, brand, strength, drug_name, pack_size, packs, units, ins_paid, copay, fills,
+       coalesce(map_from_entries(list({{'k': distributor, 'v': purchased}}) FILTER (WHERE distributor IS NOT NULL)),
+                MAP {{}}::MAP(VARCHAR, DOUBLE)) AS by_distributor,
+       coalesce(sum(purchased) FILTER (WHERE distributor IS NOT NULL), 0) AS total,
+       coalesce(sum(purchased) FILTER (WHERE distributor IS NOT NULL), 0) - units AS difference,
+       coalesce(sum(purchased) FILTER (WHERE distributor IS NOT NULL), 0) - units < 0 AS is_short
+FROM merged GROUP BY run_id, ndc, brand, strength, drug_name, pack_size, packs, units, ins_paid, copay, fills
+""".format(fmt=_FMT.format(x="ndc"))
+
+# The legacy BIN report: every listing of a BIN joins, the miscellaneous group is
+# a correlated NOT IN over the run's grouped BINs, and differences use the packs
+# of each code's first variant.
+BIN_REPORT_COMPAT_SQL = "WITH " + KEPT_ROWS_CTE + """,
+grouped AS (SELECT f.*, b.bin_group FROM kept_fills f JOIN bin_members b ON f.bin = b.bin),
+misc AS (
+  SELECT f.*, 'Miscellaneous Bins' AS bin_group FROM kept_fills f
+  WHERE f.bin NOT IN (SELECT g.bin FROM grouped g WHERE g.run_id = f.run_id)
+),
+groups AS (
+  SELECT run_id, bin_group, ndc, brand, strength, drug_name, pack_size, sum(quantity) AS units,
+         sum(ins_paid) AS ins_paid, sum(copay) AS copay, count(*) AS fills,
+         sum(quantity) / coalesce(nullif(TRY_CAST(trim(pack_size) AS DOUBLE), 0), 1) AS packs
+  FROM (SELECT * FROM grouped UNION ALL SELECT * FROM misc)
+  GROUP BY run_id, bin_group, ndc, brand, strength, drug_name, pack_size
+),
+purch AS (SELECT run_id, ndc, distributor, sum(quantity) AS purchased FROM counted GROUP BY ALL),
+long AS (
+  SELECT DISTINCT g.run_id, g.bin_group, g.ndc, g.brand, g.strength, g.drug_name, g.pack_size, g.packs, g.units,
+         g.ins_paid, g.copay, g.fills, p.distributor, p.purchased
+  FROM groups g LEFT JOIN purch p ON g.run_id = p.run_id AND g.ndc = p.ndc
+),
+fmt AS (
+  SELECT run_id, bin_group, {fmt} AS ndc, brand, strength, drug_name, pack_size, packs, units,
+         CASE WHEN isnan(ins_paid) THEN 0 ELSE coalesce(ins_paid, 0) END AS ins_paid,
+         CASE WHEN isnan(copay) THEN 0 ELSE coalesce(copay, 0) END AS copay, fills, distributor, purchased
+  FROM long
+),
+merged AS (
+  SELECT run_id, bin_group, ndc, brand, strength, drug_name, pack_size, packs, units, ins_paid, copay, fills,
+         coalesce(map_from_entries(list({{'k': distributor, 'v': purchased}}) FILTER (WHERE distributor IS NOT NULL)),
+                  MAP {{}}::MAP(VARCHAR, DOUBLE)) AS by_distributor,
+         coalesce(sum(purchased) FILTER (WHERE distributor IS NOT NULL), 0) AS total
+  FROM (SELECT run_id, bin_group, ndc, brand, strength, drug_name, pack_size, packs, units, ins_paid, copay, fills,
+               distributor, sum(purchased) AS purchased FROM fmt GROUP BY ALL)
+  GROUP BY run_id, bin_group, ndc, brand, strength, drug_name, pack_size, packs, units, ins_paid, copay, fills
+),
+based AS (
+  SELECT *, first_value(packs) OVER (PARTITION BY run_id, bin_group, ndc ORDER BY brand ASC NULLS LAST,
+         strength ASC NULLS LAST, pack_size ASC NULLS LAST, drug_name ASC NULLS LAST, packs ASC) AS baseline
+  FROM merged
+)
+SELECT run_id, ndc, brand, strength, drug_name, pack_size, packs, units, ins_paid, copay, fills, by_distributor, total,
+       total - baseline AS difference, total - baseline < 0 AS is_short, bin_group
+FROM based
+""".format(fmt=_FMT.format(x="ndc"))

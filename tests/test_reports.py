@@ -20,6 +20,8 @@ CASES = [
     (reports.assign_bin_groups_query, S.ASSIGN_BIN_GROUPS_SQL),
     (reports.unassigned_bins_query, S.UNASSIGNED_BINS_SQL),
     (reports.short_drugs_query, S.SHORT_DRUGS_SQL),
+    (reports.reconcile_compat_query, S.RECONCILE_COMPAT_SQL),
+    (reports.bin_report_compat_query, S.BIN_REPORT_COMPAT_SQL),
 ]
 
 
