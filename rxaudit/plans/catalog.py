@@ -122,8 +122,16 @@ def cascade_delete_query(spark, folder):
 
 
 def resubmit_files_query(spark, folder):
+    """Register the current file versions; write next versions of runs, files and issues."""
     t = Tables(spark, folder)
-    out, _remaining = MT.resubmit_files(t.upload_files, t.issue_log)
+    out, remaining = MT.resubmit_files(t.upload_files, t.issue_log)
+    created = MT.new_runs(t.audit_runs, t.upload_files)
+    runs = t.audit_runs.unionByName(created, allowMissingColumns=True)
+    current = t.upload_files.join(out.select("upload_id"), "upload_id", "left_semi")
+    root = new_work_dir(spark, "resubmit")
+    runs.write.parquet(f"{root}/audit_runs")
+    current.write.parquet(f"{root}/upload_files")
+    remaining.write.parquet(f"{root}/issue_log")
     return out
 
 

@@ -12,6 +12,7 @@ from rxaudit.operators import mapping as M
 from rxaudit.operators import reconcile as R
 from rxaudit.operators.filters import filter_fills, filter_purchases
 from rxaudit.session import new_work_dir
+from rxaudit.sources import store
 from rxaudit.tables import Tables
 
 SECTION_COLUMNS = ("run_id", "section", "bin_group", "file_name", "rows")
@@ -22,8 +23,8 @@ def export_report(t: Tables, root: str, passing: DataFrame) -> DataFrame:
 
     Sections: ``comparison`` (reconcile rows), ``bin_summary`` and ``bin_detail``
     (per BIN group), ``distributor_copy`` (cells of each current distributor
-    upload). Each is partitioned by run (and group or file), so rewriting a run
-    replaces only its partitions.
+    upload). Each is a run-keyed store partitioned by run (and group or file),
+    so rewriting a run replaces its sections and leaves other runs alone.
     """
     spark = t.spark
     fk = filter_fills(t.fills, t.audit_runs).join(passing, "run_id", "left_semi")
@@ -35,18 +36,17 @@ def export_report(t: Tables, root: str, passing: DataFrame) -> DataFrame:
     cls = M.classify_files(ups, t.distributor_codes, t.column_aliases).where(F.col("kind") == M.DISTRIBUTOR)
     copies = t.upload_cells.join(cls.select("upload_id"), "upload_id", "left_semi") \
         .join(ups.select("upload_id", "run_id", "file_name"), "upload_id")
-    opts = {"partitionOverwriteMode": "dynamic"}
-    rep.write.mode("overwrite").options(**opts).partitionBy("run_id").parquet(os.path.join(root, "comparison"))
-    summ.write.mode("overwrite").options(**opts).partitionBy("run_id", "bin_group").parquet(
-        os.path.join(root, "bin_summary"))
-    det.write.mode("overwrite").options(**opts).partitionBy("run_id", "bin_group").parquet(
-        os.path.join(root, "bin_detail"))
-    copies.select("run_id", "file_name", "sheet", "row_no", "cells").write.mode("overwrite").options(**opts) \
-        .partitionBy("run_id", "file_name").parquet(os.path.join(root, "distributor_copy"))
+    sections = {
+        "comparison": (rep, ()),
+        "bin_summary": (summ, ("bin_group",)),
+        "bin_detail": (det, ("bin_group",)),
+        "distributor_copy": (copies.select("run_id", "file_name", "sheet", "row_no", "cells"), ("file_name",)),
+    }
+    for name, (df, parts) in sections.items():
+        store.write_runs(df, os.path.join(root, name), runs=passing, partitions=parts)
 
     def counted(name: str, group_col: str | None, file_col: str | None) -> DataFrame:
-        path = os.path.join(root, name)
-        df = spark.read.parquet(path)
+        df = store.read_runs(spark, os.path.join(root, name))
         keys = ["run_id"] + [c for c in (group_col, file_col) if c]
         g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
         return g.select("run_id", F.lit(name).alias("section"),

@@ -83,15 +83,30 @@ def load_sales_query(spark, folder):
     store.write_runs(vg, f"{root}/volume_group_sales", key="file_name")
     bg = buying_group_sales_query(spark, folder)
     store.write_runs(bg, f"{root}/group_sales", key="file_name")
-    return store.read_runs(spark, f"{root}/account_sales", key="file_name").select(*ACCOUNT_OUT)
+    accounts = store.read_runs(spark, f"{root}/account_sales", key="file_name").select(*ACCOUNT_OUT)
+    store.write_runs(load_log(t.wholesaler_cells.where(F.col("sheet") == S.ACCOUNT_SHEET), accounts, "sales"),
+                     f"{root}/log", key="file_name")
+    return accounts
+
+
+def load_log(cells: DataFrame, loaded: DataFrame, route: str) -> DataFrame:
+    """Per workbook offered to a load: route, status and rows loaded (a file with no rows failed)."""
+    files = cells.select("file_name").distinct()
+    n = loaded.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    j = files.join(n, "file_name", "left")
+    rows = F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("long")
+    return j.select("file_name", F.lit(route).alias("route"),
+                    F.when(rows > 0, "success").otherwise("failure").alias("status"), rows.alias("rows_loaded"))
 
 
 def load_rebates_query(spark, folder):
     t = Tables(spark, folder)
     reb = S.rebate_rows(t.wholesaler_cells, t.pharmacy_roster).select(*REBATE_OUT)
     root = new_work_dir(spark, "rebates")
-    store.write_runs(reb, root, key="file_name")
-    return store.read_runs(spark, root, key="file_name").select(*REBATE_OUT)
+    store.write_runs(reb, f"{root}/rebates", key="file_name")
+    rebates = store.read_runs(spark, f"{root}/rebates", key="file_name").select(*REBATE_OUT)
+    store.write_runs(load_log(S.rebate_files(t.wholesaler_cells), rebates, "rebates"), f"{root}/log", key="file_name")
+    return rebates
 
 
 def campus_sales_query(spark, folder):

@@ -31,11 +31,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def write_runs(df: DataFrame, path: str, runs: DataFrame | None = None, key: str = "run_id") -> str:
+def write_runs(df: DataFrame, path: str, runs: DataFrame | None = None, key: str = "run_id",
+               partitions: tuple[str, ...] = ()) -> str:
     """Replace the rows of ``runs`` (default: the keys present in ``df``) with ``df``'s rows.
 
     ``key`` is the replacement unit: ``run_id`` for facts, ``file_name`` for
-    workbook loads. Returns the batch id written.
+    workbook loads. ``partitions`` adds partition columns below the key (such as
+    a BIN group). Returns the batch id written.
     """
     batch = uuid.uuid4().hex
     df.limit(0).write.mode("ignore").parquet(os.path.join(path, "schema"))
@@ -47,7 +49,7 @@ def write_runs(df: DataFrame, path: str, runs: DataFrame | None = None, key: str
     spread = F.xxhash64(*[F.col(c) for c in atomic]) if atomic else F.lit(0)
     (df.withColumn("_spread", spread).repartitionByRange(F.col(key), F.col("_spread")).drop("_spread")
      .withColumn("batch", F.lit(batch))
-     .write.mode("append").partitionBy("batch", key).parquet(os.path.join(path, "data")))
+     .write.mode("append").partitionBy("batch", key, *partitions).parquet(os.path.join(path, "data")))
     replaced = (runs if runs is not None else df).select(key).distinct()
     (replaced.select(F.col(key).alias("key"), F.lit(batch).alias("batch"),
                      F.current_timestamp().alias("written_at"))
