@@ -49,10 +49,6 @@ def export_cleaned_query(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, path)
 
 
-def clean_issues_query(spark: SparkSession, folder: str) -> DataFrame:
-    return C.clean_files(_grid(spark, folder))[1]
-
-
 def drop_short_rows_query(spark, folder):
     return C.drop_short_rows(_grid(spark, folder)).select(*GRID_OUT)
 

@@ -11,9 +11,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables whose rows are the same at every data size; small enough to broadcast.
-FIXED_TABLES = ("distributor_codes", "bin_members", "pharmacy_roster", "column_aliases", "principals")
-
 # Key columns that identify a grid row; rows equal in them are copies.
 GRID_KEYS = {
     "upload_cells": ("upload_id", "sheet", "row_no"),
