@@ -14,7 +14,7 @@ from rxaudit.functions.numbers import (
     read_number,
     units_to_packs,
 )
-from rxaudit.functions.text import blank_to_null, clean_cell, lineage_columns, strip_ws
+from rxaudit.functions.text import blank_to_null, clean_cell, lineage_columns, strip_ws, utc_date
 
 __all__ = [
     "SENTINEL_DATE",
@@ -33,4 +33,5 @@ __all__ = [
     "strftime_regex",
     "strip_ws",
     "units_to_packs",
+    "utc_date",
 ]

@@ -41,3 +41,8 @@ def lineage_columns(df, key_cols: list[str], run_col: str = "run_id", expiry_day
         .withColumn("expires_at", now + F.expr(f"INTERVAL {int(expiry_days)} DAYS"))
         .withColumn("expiry_days", F.datediff(F.col("expires_at"), F.col("loaded_at")).cast("int"))
     )
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxaudit.functions.text import utc_date
 from rxaudit.operators.lookups import small
 
 
@@ -85,7 +86,7 @@ def pharmacy_profiles(roster: DataFrame) -> DataFrame:
         return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
     return roster.select(
-        "pharmacy_id", "corp_name", "dba", F.to_date("created_at").alias("created_date"),
+        "pharmacy_id", "corp_name", "dba", utc_date(F.col("created_at")).alias("created_date"),
         F.concat_ws("-", part("city"), part("state"), part("zip")).alias("city_state_zip"),
         F.concat_ws(" ", F.col("contact_first_name"), F.col("contact_last_name")).alias("contact_name"),
         "volume_group_name")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxaudit.functions.text import utc_date
 from rxaudit.operators import maintenance as MT
 from rxaudit.operators import relations as RL
 from rxaudit.plans import reports
@@ -88,7 +89,7 @@ def page_rows_query(spark, folder, limit=25, offset=50):
 
 def list_records(runs: DataFrame, roster: DataFrame, files: DataFrame, year: int = 2025, size: int = 20) -> DataFrame:
     """A list page of successful runs created in ``year``: newest first, pharmacy and files nested."""
-    r = runs.where((F.col("status") == "scs") & (F.year("created_at") == year))
+    r = runs.where((F.col("status") == "scs") & (F.year(utc_date(F.col("created_at"))) == year))
     top = r.orderBy(F.col("created_at").desc_nulls_first(), F.col("run_id").asc()).limit(size)
     from pyspark.sql import Window
     w = Window.orderBy(F.col("created_at").desc_nulls_first(), F.col("run_id").asc())
