@@ -67,6 +67,8 @@ def ship_package(spark: SparkSession, package) -> None:
     """Make a Python package importable in executor tasks (zipped once per session).
 
     Needed where tasks run library Python (file decoders, grouped pandas steps).
+    The zip is written under the shared folder and distributed by Spark. On a
+    cluster the package can instead be shipped with ``--py-files``.
     """
     import importlib
     import zipfile
@@ -79,7 +81,14 @@ def ship_package(spark: SparkSession, package) -> None:
     top = importlib.import_module(name)
     pkg_dir = os.path.dirname(os.path.abspath(top.__file__))
     base = os.path.dirname(pkg_dir)
-    out = os.path.join(tempfile.mkdtemp(prefix="rxaudit-code-"), f"{name}.zip")
+    shared = shared_dir(spark)
+    if "://" in shared and not shared.startswith("file:"):
+        # Python writes files locally; Spark then serves the zip to executors.
+        folder = tempfile.mkdtemp(prefix="rxaudit-code-")
+    else:
+        folder = os.path.join(shared.replace("file:", "", 1), f"code-{uuid.uuid4().hex[:12]}")
+        os.makedirs(folder, exist_ok=True)
+    out = os.path.join(folder, f"{name}.zip")
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
         for root, _dirs, files in os.walk(pkg_dir):
             if "__pycache__" in root:
