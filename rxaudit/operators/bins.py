@@ -14,7 +14,7 @@ fill of the run is grouped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxaudit.operators.lookups import small
@@ -126,13 +126,28 @@ def bin_summary_long(fills_kept: DataFrame, lines_kept: DataFrame, distributors:
 
 
 def first_variant(df: DataFrame) -> DataFrame:
-    """Adds ``baseline_packs`` (packs of the first variant per run, group and code) and ``variants``."""
-    w = Window.partitionBy("run_id", "bin_group", "ndc").orderBy(
-        *[F.col(c).asc_nulls_last() for c in ("brand", "strength", "pack_size", "drug_name")],
-        F.col("packs").asc())
-    wa = Window.partitionBy("run_id", "bin_group", "ndc")
-    return (df.withColumn("baseline_packs", F.first("packs").over(w))
-            .withColumn("variants", F.count(F.lit(1)).over(wa)))
+    """Adds ``baseline_packs`` (packs of the first variant per run, group and code) and ``variants``.
+
+    "First" orders by brand, strength, pack size and drug name ascending with
+    nulls last, then by packs. It is the minimum of an ordering struct, an
+    aggregate combined map-side, so a code with very many variants is never
+    buffered whole in one task.
+    """
+    keys = ["run_id", "bin_group", "ndc"]
+    order = []
+    for c in ("brand", "strength", "pack_size", "drug_name"):
+        order += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(f"_{c}")]
+    first = df.groupBy(*keys).agg(F.min(F.struct(*order, F.col("packs").alias("_packs"))).alias("_first"),
+                                  F.count(F.lit(1)).alias("variants"))
+    return df.join(first.select(*keys, F.col("_first._packs").alias("baseline_packs"), "variants"), keys)
+
+
+def first_variant_baseline(report_compat: DataFrame) -> DataFrame:
+    """Per run, group and code: number of variants and the first variant's packs."""
+    keys = ["run_id", "bin_group", "ndc"]
+    return (first_variant(report_compat).groupBy(*keys)
+            .agg(F.first("variants").alias("variants"), F.first("baseline_packs").alias("baseline_packs"))
+            .select(*keys, F.col("variants").cast("long").alias("variants"), "baseline_packs"))
 
 
 def bin_report_compat(fills_kept: DataFrame, lines_kept: DataFrame, distributors: DataFrame,
@@ -149,11 +164,3 @@ def bin_report_compat(fills_kept: DataFrame, lines_kept: DataFrame, distributors
     out = (out.withColumn("difference", F.col("total") - F.col("baseline_packs"))
            .withColumn("is_short", F.col("difference") < 0))
     return out.select(*REPORT_COLUMNS, "bin_group")
-
-
-def first_variant_baseline(report_compat: DataFrame) -> DataFrame:
-    """Per run, group and code: number of variants and the first variant's packs."""
-    return (first_variant(report_compat)
-            .groupBy("run_id", "bin_group", "ndc")
-            .agg(F.first("variants").alias("variants"), F.first("baseline_packs").alias("baseline_packs"))
-            .withColumn("variants", F.col("variants").cast("long")))
