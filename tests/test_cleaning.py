@@ -128,3 +128,16 @@ def test_transpose_summary_last_key_wins(spark):
 def test_source_json_suffixes_repeated_names(spark):
     df = spark.createDataFrame([(["Fee", "Fee", None], ["0.1", None, "x"])], "h array<string>, c array<string>")
     assert df.select(S.source_json(F.col("h"), F.col("c"))).first()[0] == '{"Fee":"0.1","Fee.1":null,"":"x"}'
+
+
+def test_export_cleaned_writes_header_then_rows_in_order(spark, tmp_path):
+    from rxaudit.sources.export import export_cleaned, read_lines
+
+    rows, _ = C.clean_files(acme_grid(spark))
+    extra = spark.createDataFrame([("u1", 5, ["NDC", "Drug", "Qty", "Pack", "BIN"], ["9", 'a "b", c', "1", "1", None])],
+                                  "upload_id string, row_no long, header array<string>, cells array<string>")
+    all_rows = rows.select("upload_id", "row_no", "header", "cells").unionByName(extra)
+    path = export_cleaned(all_rows, str(tmp_path / "out"))
+    got = [(r["line_no"], r["line"]) for r in read_lines(spark, path).orderBy("line_no").collect()]
+    assert got == [(0, "NDC,Drug,Qty,Pack,BIN"), (1, "0115-1694-49,Alpha,60,30,004336"),
+                   (2, '9,"a ""b"", c",1,1,'), (3, "115169449.0,Alpha,30,30,")]
