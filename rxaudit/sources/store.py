@@ -21,7 +21,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -41,13 +40,10 @@ def write_runs(df: DataFrame, path: str, runs: DataFrame | None = None, key: str
     """
     batch = uuid.uuid4().hex
     df.limit(0).write.mode("ignore").parquet(os.path.join(path, "schema"))
-    # Range-partition on (key, row hash): each key's rows go to few tasks, so
-    # each writes few files, while a key holding much of the data still spreads
-    # over many tasks instead of one.
-    atomic = [f.name for f in df.schema.fields
-              if not isinstance(f.dataType, (MapType, ArrayType, StructType, BinaryType))]
-    spread = F.xxhash64(*[F.col(c) for c in atomic]) if atomic else F.lit(0)
-    (df.withColumn("_spread", spread).repartitionByRange(F.col(key), F.col("_spread")).drop("_spread")
+    # Rebalance by key: each key's rows go to few writers (few files per key),
+    # and adaptive execution splits a key holding much of the data over many
+    # tasks and merges small partitions, with no sampling pass over the input.
+    (df.hint("rebalance", key)
      .withColumn("batch", F.lit(batch))
      .write.mode("append").partitionBy("batch", key, *partitions).parquet(os.path.join(path, "data")))
     replaced = (runs if runs is not None else df).select(key).distinct()
