@@ -61,3 +61,37 @@ SELECT run_id, type, count(*) AS issues, count(*) FILTER (WHERE severity IS DIST
        arg_min(message, (logged_at, issue_id)) AS first_message
 FROM issue_log GROUP BY run_id, type
 """
+
+CHECK_BATCH_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, file_name ORDER BY uploaded_at DESC, upload_id DESC) AS k
+    FROM upload_files) WHERE k = 1
+),
+named AS (
+  SELECT run_id, regexp_extract(file_name, '[^/]*$') AS name, file_name FROM latest
+),
+kinds AS (
+  SELECT run_id, name,
+         CASE WHEN starts_with(file_name, '__MACOSX') OR starts_with(name, '__MACOSX') OR starts_with(name, '._')
+              THEN NULL
+              WHEN lower(split_part(name, '-', 1)) = 'pharmacy' THEN 'pmc'
+              WHEN lower(split_part(name, '-', 1)) = 'distributor' THEN 'dtb' END AS kind,
+         lower(split_part(name, '-', 2)) AS v
+  FROM named
+),
+known AS (
+  SELECT k.run_id, k.kind,
+         (k.kind = 'dtb' AND k.v IN (SELECT lower(description) FROM distributor_codes))
+         OR (k.kind = 'pmc' AND k.v IN (SELECT lower(software) FROM column_aliases WHERE software IS NOT NULL)) AS ok
+  FROM kinds k
+)
+SELECT run_id, count(*) AS files,
+       coalesce(bool_or(kind = 'pmc' AND ok), false) AS has_pharmacy,
+       coalesce(bool_or(kind = 'dtb' AND ok), false) AS has_distributor,
+       count(*) >= 2 AND coalesce(bool_or(kind = 'pmc' AND ok), false)
+         AND coalesce(bool_or(kind = 'dtb' AND ok), false) AS ok,
+       CASE WHEN count(*) >= 2 AND coalesce(bool_or(kind = 'pmc' AND ok), false)
+            AND coalesce(bool_or(kind = 'dtb' AND ok), false) THEN NULL ELSE 'ER' END AS severity
+FROM known GROUP BY run_id
+"""

@@ -8,7 +8,8 @@ from conftest import duck_rows, rows_of
 from rxaudit.plans import catalog, intake, workbooks
 from rxaudit.plans import catalog_sql as S
 
-TABLES = ["audit_runs", "issue_log", "upload_files", "principals", "pharmacy_roster", "fills"]
+TABLES = ["audit_runs", "issue_log", "upload_files", "principals", "pharmacy_roster", "fills", "distributor_codes",
+          "column_aliases"]
 
 CASES = [
     (intake.gate_runs_query, S.GATE_RUNS_SQL),
@@ -20,6 +21,7 @@ CASES = [
     (catalog.pharmacy_profiles_query, S.PHARMACY_PROFILES_SQL),
     (intake.failed_files_query, S.FAILED_FILES_SQL),
     (intake.issue_digest_query, S.ISSUE_DIGEST_SQL),
+    (intake.check_batch_query, S.CHECK_BATCH_SQL),
 ]
 
 
