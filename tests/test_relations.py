@@ -83,3 +83,14 @@ def test_replace_mappings_wildcard_distributor(spark):
                                 "distributor_id string")
     out = MT.replace_mappings(old, new, volume_group_num=5)
     assert sorted(r["mapping_id"] for r in out.collect()) == ["m2", "m3", "m4", "n1"]
+
+
+def test_resolve_or_create_is_idempotent(spark):
+    from rxaudit.plans.workbooks import resolve_or_create
+
+    numbers = spark.createDataFrame([(12,), (112,), (12,)], "volume_group_number long")
+    groups = spark.createDataFrame([(112,)], "volume_group_num long")
+    resolved, created = resolve_or_create(numbers, groups)
+    assert sorted(tuple(r) for r in resolved.collect()) == [(12, False), (112, True)]
+    again, created2 = resolve_or_create(numbers, groups.unionByName(created))
+    assert created2.count() == 0 and all(r["existed"] for r in again.collect())
