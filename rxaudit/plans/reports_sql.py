@@ -220,3 +220,10 @@ SELECT run_id, ndc, brand, strength, drug_name, pack_size, packs, units, ins_pai
        total - baseline AS difference, total - baseline < 0 AS is_short, bin_group
 FROM based
 """.format(fmt=_FMT.format(x="ndc"))
+
+MATCH_PURCHASES_SQL = "WITH " + KEPT_ROWS_CTE + """,
+d AS (SELECT run_id, ndc, sum(quantity) AS units FROM kept_fills GROUP BY ALL),
+q AS (SELECT run_id, ndc, distributor, sum(quantity) AS purchased FROM counted GROUP BY ALL)
+SELECT coalesce(d.run_id, q.run_id) AS run_id, coalesce(d.ndc, q.ndc) AS ndc, d.units, q.distributor, q.purchased
+FROM d FULL OUTER JOIN q ON d.run_id = q.run_id AND d.ndc = q.ndc
+"""

@@ -22,6 +22,7 @@ CASES = [
     (reports.short_drugs_query, S.SHORT_DRUGS_SQL),
     (reports.reconcile_compat_query, S.RECONCILE_COMPAT_SQL),
     (reports.bin_report_compat_query, S.BIN_REPORT_COMPAT_SQL),
+    (reports.match_purchases_query, S.MATCH_PURCHASES_SQL),
 ]
 
 
