@@ -11,6 +11,7 @@ from rxaudit.llm.mixing import mixed
 from rxaudit.llm.near_duplicates import similar_documents
 from rxaudit.llm.nearest_vectors import nearest_vectors
 from rxaudit.llm.quality import fit_quality, quality
+from rxaudit.llm.repeated_passages import repeated_passages
 from rxaudit.llm.subwords import decode, encode, read_vocabulary
 from rxaudit.llm.toxicity import fit_toxicity, toxicity
 from rxaudit.tables import table
@@ -21,10 +22,15 @@ def _held_out(id_col: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The labels of the other four fifths."""
+    return labels.filter(~_held_out())
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of four fifths of them."""
     documents, labels = (table(spark, folder, name) for name in ("documents", "labels"))
-    model = fit_toxicity(documents, labels.filter(~_held_out()))
+    model = fit_toxicity(documents, training_labels(labels))
     return (documents.select("doc_id", _held_out().alias("held_out"), toxicity(model, "text").alias("toxicity"))
             .select("doc_id", "held_out", "toxicity.score", (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
                     "toxicity.passages"))
@@ -33,7 +39,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from the good ones among four fifths of the labels."""
     documents, labels = (table(spark, folder, name) for name in ("documents", "labels"))
-    model = fit_quality(documents.filter(~_held_out()), labels.filter(~_held_out()))
+    model = fit_quality(documents.filter(~_held_out()), training_labels(labels))
     return (documents.select("doc_id", _held_out().alias("held_out"), quality(model, "text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
 
@@ -69,3 +75,8 @@ def subword_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that follow templates recurring across documents."""
     return without_boilerplate(table(spark, folder, "documents"))
+
+
+def passages_shared_by_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages of 50 words or more that several documents share, with the document that keeps each."""
+    return repeated_passages(table(spark, folder, "documents"))

@@ -11,9 +11,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections import defaultdict
 from dataclasses import dataclass
-from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +23,29 @@ from rxaudit.session import ship_package
 
 #: No piece joins a letter with the space, or the line end, after it; so these parts of a text are cut independently.
 UNIT = re.compile(r" *[^ \n]+|\n| +")
+NEVER = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Ranks and ids of the pieces, in which a space is a space, and the ids of the 256 bytes."""
+    """Pieces by id (a space is a space), the rank at which each is merged, and the ids of the 256 bytes."""
 
-    ranks: dict[str, float]
     ids: dict[str, int]
+    ranks: dict[str, int]
     bytes_: tuple[int, ...]
 
+    def merges(self) -> tuple[dict[str, int], np.ndarray, np.ndarray, np.ndarray]:
+        """Symbols by number, and for each mergeable pair of symbols (sorted, as one key) its rank and its result.
+
+        Symbols are the pieces and, numbered after them, letters that occur only inside pieces.
+        """
+        size = max(self.ids.values()) + 1
+        symbols = self.ids | {c: size + i for i, c in enumerate(sorted(set("".join(self.ranks)) - self.ids.keys()))}
+        rows = sorted((symbols[piece[:i]] << 32 | symbols[piece[i:]], rank, symbols[piece])
+                      for piece, rank in self.ranks.items() for i in range(1, len(piece))
+                      if piece[:i] in symbols and piece[i:] in symbols)
+        return symbols, *np.array(rows, np.int64).reshape(-1, 3).T
+
 
 def read_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a SentencePiece merge model; by default ``piece_bpe_32k.model`` in the folder named by TOKENIZER_DIR."""
@@ -45,55 +57,106 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     plain = [i for i in size if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     names = {i: model.id_to_piece(i).replace("▁", " ") for i in plain}
     by_byte = {model.id_to_piece(i): i for i in size if model.is_byte(i)}
-    return Vocabulary({names[i]: -model.get_score(i) for i in plain}, {name: i for i, name in names.items()},
+    order = {score: rank for rank, score in enumerate(sorted({model.get_score(i) for i in plain}, reverse=True))}
+    return Vocabulary({name: i for i, name in names.items()}, {names[i]: order[model.get_score(i)] for i in plain},
                       tuple(by_byte[f"<0x{b:02X}>"] for b in range(256)))
 
 
-def encode_unit(unit: str, vocabulary: Vocabulary, dropout: float = 0.0, key: int = 0) -> tuple[int, ...]:
-    """The ids of one unit; a candidate merge is skipped where its keyed hash falls below ``dropout``."""
-    ranks, n = vocabulary.ranks, len(unit)
-    end, start = list(range(1, n + 1)), list(range(-1, n))
-    agenda = [(ranks[unit[i:i + 2]], i, i + 2) for i in range(n - 1) if unit[i:i + 2] in ranks]
-    heapify(agenda)
-    skipped = int(dropout * (1 << 32))
-    salt = zlib.crc32(unit.encode(), key) if skipped else 0
-    while agenda:
-        _, i, j = heappop(agenda)
-        middle = end[i]
-        if not middle or middle >= j or end[middle] != j:
-            continue
-        if skipped and ((salt + i * 0x9E3779B1 + j * 0x85EBCA77) * 0xC2B2AE3D27D4EB4F >> 24) & 0xFFFFFFFF < skipped:
-            continue
-        end[i], end[middle], start[j] = j, 0, i
-        if i and (piece := unit[start[i]:j]) in ranks:
-            heappush(agenda, (ranks[piece], start[i], j))
-        if j < n and (piece := unit[i:end[j]]) in ranks:
-            heappush(agenda, (ranks[piece], i, end[j]))
-    out, i = [], 0
-    while i < n:
-        piece = unit[i:end[i]]
-        if piece in vocabulary.ids:
-            out.append(vocabulary.ids[piece])
-        else:
-            out.extend(vocabulary.bytes_[b] for b in piece.encode())
-        i = end[i]
-    return tuple(out)
-
-
-class _Units(dict):
-    """Encodings of units under one key, remembered up to a number of them."""
-
-    def __init__(self, vocabulary: Vocabulary, dropout: float, key: int, limit: int = 150_000):
-        super().__init__()
-        self.rule, self.limit = (vocabulary, dropout, key), limit
-
-    def __missing__(self, unit: str) -> tuple[int, ...]:
-        ids = encode_unit(unit, *self.rule)
-        if len(unit) <= 40:
-            if len(self) >= self.limit:
-                self.clear()
-            self[unit] = ids
-        return ids
+def _skips(salt, i, j, dropout: float):
+    """Whether the merge that makes letters ``i`` to ``j`` of a unit is skipped: a hash of the three decides."""
+    step, turn, scatter = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
+    with np.errstate(over="ignore"):
+        x = (salt + i.astype(np.uint64) * step + j.astype(np.uint64) * turn) * scatter
+        x = (x ^ (x >> np.uint64(31))) * step
+    return (x >> np.uint64(40)) < np.uint64(int(dropout * (1 << 24)))
+
+
+class Encoder:
+    """Cuts many units at once: each keeps an agenda of candidate merges, and takes its best one in every step."""
+
+    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0, key: int = 0):
+        self.dropout, self.key, self.bytes_ = dropout, key, vocabulary.bytes_
+        self.size = max(vocabulary.ids.values()) + 1
+        symbols, self.pairs, self.ranks, self.results = vocabulary.merges()
+        self.letters = np.full(0x110000, -1, np.int64)
+        for letter, number in symbols.items():
+            if len(letter) == 1:
+                self.letters[ord(letter)] = number
+
+    def _agenda(self, left, right, salt, i, j):
+        """The rank and the result of each candidate merge; NEVER where there is none or it is skipped."""
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        found = (left >= 0) & (right >= 0) & (self.pairs[at] == key)
+        if self.dropout:
+            found &= ~_skips(salt, i, j, self.dropout)
+        return np.where(found, self.ranks[at] << 32 | i, NEVER), self.results[at]
+
+    def encode(self, units: list[str], block: int = 8192) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all units in a row, and where each unit begins in them (with the end of the last).
+
+        Units are cut in blocks whose arrays fit a processor's cache.
+        """
+        parts = [self._encode(units[i:i + block]) for i in range(0, len(units), block)]
+        sizes = [np.diff(begins) for _, begins in parts]
+        ids = np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in parts)])
+        return ids, np.concatenate([[0], np.cumsum(np.concatenate([np.empty(0, np.int64), *sizes]))]).astype(np.int64)
+
+    def _encode(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        text = "".join(units)
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        first = np.cumsum(sizes) - sizes
+        salts = np.fromiter((zlib.crc32(u.encode(), self.key) for u in units), np.uint64, len(units))
+        unit = np.repeat(np.arange(len(units)), sizes)
+        start = np.arange(len(points)) - first[unit]
+        symbol, end = self.letters[points], start + 1
+
+        def agenda(p):
+            """Of the symbols at ``p`` with the next ones; the last symbol of a unit has none."""
+            last = unit[p] != unit[np.minimum(p + 1, len(unit) - 1)]
+            q = np.minimum(p + 1, len(unit) - 1)
+            rank, result = self._agenda(symbol[p], symbol[q], salts[unit[p]], start[p], end[q])
+            return np.where(last | (q == p), NEVER, rank), result
+
+        done = []
+        rank, result = agenda(np.arange(len(unit)))
+        while len(unit):
+            begins = np.flatnonzero(np.r_[True, unit[1:] != unit[:-1]])
+            count = np.diff(np.r_[begins, len(unit)])
+            best = np.minimum.reduceat(rank, begins)
+            over = np.repeat(best == NEVER, count)
+            if over.any():
+                done.append((unit[over], start[over], end[over], symbol[over]))
+                unit, start, end, symbol, rank, result = (x[~over] for x in (unit, start, end, symbol, rank, result))
+                if not len(unit):
+                    break
+                best, count = best[best != NEVER], count[best != NEVER]
+            at = np.flatnonzero(rank == np.repeat(best, count))
+            symbol[at], end[at] = result[at], end[at + 1]
+            keep = np.ones(len(unit), bool)
+            keep[at + 1] = False
+            unit, start, end, symbol, rank, result = (x[keep] for x in (unit, start, end, symbol, rank, result))
+            at -= np.arange(len(at))
+            near = np.zeros(len(unit), bool)
+            near[at] = near[np.maximum(at - 1, 0)] = True
+            changed = np.flatnonzero(near)
+            rank[changed], result[changed] = agenda(changed)
+        return self._ids(text, first, len(units), *(np.concatenate(x) for x in zip(*done))) if done else (
+            np.empty(0, np.int32), np.zeros(len(units) + 1, np.int64))
+
+    def _ids(self, text, first, n, unit, start, end, symbol):
+        order = np.lexsort((start, unit))
+        unit, start, end, symbol = (x[order] for x in (unit, start, end, symbol))
+        unknown = np.flatnonzero((symbol < 0) | (symbol >= self.size))
+        raw = [text[a:b].encode() for a, b in zip((first[unit[unknown]] + start[unknown]).tolist(),
+                                                  (first[unit[unknown]] + end[unknown]).tolist())]
+        width = np.ones(len(unit), np.int64)
+        width[unknown] = list(map(len, raw))
+        ids = np.repeat(symbol, width).astype(np.int32)
+        places = np.repeat(np.isin(np.arange(len(unit)), unknown, assume_unique=True), width)
+        ids[places] = np.array(self.bytes_, np.int32)[np.frombuffer(b"".join(raw), np.uint8)]
+        return ids, np.r_[0, np.cumsum(np.bincount(unit, width, n))].astype(np.int64)
 
 
 def encode(spark: SparkSession, text: Column | str, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 1,
@@ -108,19 +171,24 @@ def encode(spark: SparkSession, text: Column | str, vocabulary: Vocabulary, drop
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def work(batches):
-        tables = [_Units(shared.value, dropout, seed * ways + way) for way in range(ways)]
+        encoders = [Encoder(shared.value, dropout, seed * ways + way) for way in range(ways)]
         for texts in batches:
-            sizes, parts = [], []
-            for value in texts:
-                value = value.as_py()
-                if value:
-                    table = tables[zlib.crc32(value.encode()) % ways]
-                    ids = np.fromiter(chain.from_iterable(map(table.__getitem__, UNIT.findall(" " + value))), np.int32)
-                    parts.append(ids)
-                sizes.append(len(parts[-1]) if value else 0)
-            offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-            ids = np.concatenate(parts) if parts else np.empty(0, np.int32)
-            yield pa.ListArray.from_arrays(offsets, pa.array(ids), mask=texts.is_null())
+            encoded: list[np.ndarray] = [np.empty(0, np.int32)] * len(texts)
+            for way, encoder in enumerate(encoders):
+                seen: dict[str, int] = defaultdict(lambda: len(seen))
+                rows = []
+                for row, value in enumerate(texts):
+                    value = value.as_py()
+                    if value and zlib.crc32(value.encode()) % ways == way:
+                        rows.append((row, np.fromiter(map(seen.__getitem__, UNIT.findall(" " + value)), np.int64)))
+                ids, begins = encoder.encode(list(seen))
+                for row, units in rows:
+                    sizes = begins[units + 1] - begins[units]
+                    ends = np.cumsum(sizes)
+                    encoded[row] = ids[np.arange(ends[-1]) + np.repeat(begins[units] - ends + sizes, sizes)]
+            offsets = np.concatenate([[0], np.cumsum(list(map(len, encoded)))]).astype(np.int32)
+            ids = np.concatenate(encoded) if encoded else np.empty(0, np.int32)
+            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids), mask=texts.is_null())
 
     return F.arrow_udf(_typed(work), "array<int>")(text)
 
