@@ -191,7 +191,7 @@ def toxicity(model: ToxicityModel, text: Column | str, chance: float = 0.01) ->
             if runs:
                 spans = [m.span() for m in WORD.finditer(value)]
                 runs = [(spans[a][0], spans[b - 1][1], w, p) for a, b, w, p in runs]
-            out.append({"score": 1 / (1 + math.exp(-max(-700.0, min(odds, 700.0)))),
+            out.append({"score": 1 / (1 + math.exp(-odds)) if odds > -700 else 0.0,
                         "passages": [dict(zip(("start", "end", "weight", "chance"), r)) for r in runs]})
         return pa.array(out, _ARROW)
 
