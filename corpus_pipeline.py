@@ -36,9 +36,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Rows that repeat an id and a text count once. Documents without an id stay, since no
     group is named after them, and so do those without words.
     """
-    first = similar_documents(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    named = docs.filter("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.select(*docs.columns).union(docs.filter("doc_id is null"))
+    groups = stored(similar_documents(docs), "groups").filter("doc_id is not null")
+    copies = stored(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    repeated = stored(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
