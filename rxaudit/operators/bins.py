@@ -105,9 +105,10 @@ def bin_report(fills_kept: DataFrame, lines_kept: DataFrame, distributors: DataF
     purchased quantity in the run; ``difference`` is total − packs.
     """
     d = dispensed_by_key(fills_by_group(fills_kept, bins), keys=("bin_group",))
-    p = purchased_by_key(lines_kept, distributors).drop("p_name")
-    j = d.join(p, ["run_id", "ndc"], "left").withColumn(
-        "by_distributor", F.coalesce(F.col("by_distributor"), empty_map()))
+    p = purchased_by_key(lines_kept, distributors)
+    j = d.join(p, ["run_id", "ndc"], "left").withColumns({
+        "drug_name": F.coalesce("drug_name", "p_name"),
+        "by_distributor": F.coalesce(F.col("by_distributor"), empty_map())})
     return add_variance(j, basis="packs").select(*REPORT_COLUMNS, "bin_group")
 
 

@@ -106,11 +106,14 @@ def alias_maps(vis: DataFrame) -> DataFrame:
 
 
 def locate_header(grid: DataFrame, maps: DataFrame) -> DataFrame:
-    """Per upload: the first row holding an alias of every mapped target (else its first row)."""
-    j = grid.join(maps, "upload_id")
+    """Per upload: the first row holding an alias of every mapped target (else its first row).
+
+    An upload without any alias has no target to look for, so its first row is the header.
+    """
+    j = grid.join(maps, "upload_id", "left")
     found_targets = F.size(F.array_distinct(F.filter(
         F.transform("cells", lambda c: F.element_at(F.col("alias_map"), match_key(c))), lambda x: x.isNotNull())))
-    ok = found_targets >= F.col("n_targets")
+    ok = F.col("n_targets").isNull() | (found_targets >= F.col("n_targets"))
     h = j.groupBy("upload_id").agg(F.min(F.when(ok, F.col("row_no"))).alias("_ok"), F.min("row_no").alias("_first"))
     return h.select("upload_id", F.coalesce("_ok", "_first").alias("header_row"), F.col("_ok").isNotNull().alias("found"))
 

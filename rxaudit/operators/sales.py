@@ -82,7 +82,7 @@ SHEET_KEYS = ("file_name", "sheet")
 def drop_disclaimer(grid: DataFrame, phrase: str = DISCLAIMER) -> DataFrame:
     """Drop a sheet's last two rows when its last row's first cell holds ``phrase``."""
     last = grid.groupBy(*SHEET_KEYS).agg(F.max(F.struct("row_no", "cells")).alias("_l"))
-    flag = F.coalesce(F.element_at(F.col("_l.cells"), 1).contains(phrase), F.lit(False))
+    flag = F.coalesce(F.try_element_at(F.col("_l.cells"), F.lit(1)).contains(phrase), F.lit(False))
     cut = last.where(flag).select(*SHEET_KEYS, F.col("_l.row_no").alias("_last"))
     j = grid.join(cut, list(SHEET_KEYS), "left")
     keep = F.col("_last").isNull() | (F.col("row_no") < F.col("_last") - 1)
@@ -95,15 +95,15 @@ def integer_of(c: Column) -> Column:
     return F.when(n == F.floor(n), n.cast("long"))
 
 
-def sheet_rows(grid: DataFrame, sheet: str | None = None, header_row: int = 0,
+def sheet_rows(grid: DataFrame, sheet: str | tuple[str, ...] | None = None, header_row: int = 0,
                trim_names: bool = False) -> DataFrame:
-    """Data rows of a header-keyed sheet with the file's header as an array column.
+    """Data rows of header-keyed sheets with their own sheet's header as an array column.
 
-    ``sheet`` None means each file's first sheet (by name).
+    ``sheet`` names one sheet or several; None means each file's first sheet (by name).
     """
     g = grid
     if sheet is not None:
-        g = g.where(F.col("sheet") == sheet)
+        g = g.where(F.col("sheet").isin(*((sheet,) if isinstance(sheet, str) else sheet)))
     else:
         first = grid.groupBy("file_name").agg(F.min("sheet").alias("sheet"))
         g = g.join(first, ["file_name", "sheet"], "left_semi")
@@ -145,7 +145,7 @@ def source_json(header: Column, cells: Column) -> Column:
 def summary_pairs(grid: DataFrame) -> DataFrame:
     """Summary-sheet (file, key, value) with the last row of a repeated key winning."""
     s = grid.where(F.col("sheet") == SUMMARY_SHEET).select(
-        "file_name", "row_no", strip_ws(F.element_at("cells", 1)).alias("key"),
+        "file_name", "row_no", strip_ws(F.try_element_at(F.col("cells"), F.lit(1))).alias("key"),
         F.try_element_at(F.col("cells"), F.lit(2)).alias("value"))
     return s.where(F.col("key").isNotNull()).groupBy("file_name", "key").agg(
         F.max_by("value", "row_no").alias("value"))

@@ -109,7 +109,7 @@ g AS (
          {ins} AS ins_paid, {cop} AS copay, count(*) AS fills
   FROM by_group GROUP BY ALL
 )
-SELECT g.run_id, g.ndc, g.brand, g.strength, g.drug_name, g.pack_size, g.packs, g.units, g.ins_paid,
+SELECT g.run_id, g.ndc, g.brand, g.strength, coalesce(g.drug_name, p.p_name) AS drug_name, g.pack_size, g.packs, g.units, g.ins_paid,
        g.copay, g.fills, coalesce(p.by_distributor, MAP {{}}::MAP(VARCHAR, DOUBLE)) AS by_distributor,
        coalesce(p.total, 0) AS total, coalesce(p.total, 0) - g.packs AS difference,
        coalesce(p.total, 0) - g.packs < 0 AS is_short, g.bin_group

@@ -60,7 +60,7 @@ def source_json_query(spark, folder):
 def default_number_query(spark, folder):
     g = _cells(spark, folder)
     heads = [h for h, _ in S.MEASURES]
-    rows = S.sheet_rows(g.where(F.col("sheet").isin(S.ACCOUNT_SHEET, S.VOLUME_GROUP_SHEET)))
+    rows = S.sheet_rows(g, (S.ACCOUNT_SHEET, S.VOLUME_GROUP_SHEET))
     pos = F.filter(F.transform(F.array(*[F.lit(h) for h in heads]), lambda h: F.array_position(F.col("header"), h)),
                    lambda p: p > 0)
     vals = rows.select(F.explode(F.transform(pos, lambda p: F.try_element_at(F.col("cells"), p.cast("int"))))
@@ -176,7 +176,7 @@ def resolve_or_create_query(spark, folder):
     """Resolve the sales workbooks' group numbers; append new groups to a group table."""
     t = Tables(spark, folder)
     g = S.drop_disclaimer(t.wholesaler_cells)
-    nums = S.sheet_rows(g.where(F.col("sheet").isin(S.ACCOUNT_SHEET, S.VOLUME_GROUP_SHEET))).select(
+    nums = S.sheet_rows(g, (S.ACCOUNT_SHEET, S.VOLUME_GROUP_SHEET)).select(
         S.integer_of(S.cell(S.VOLUME_GROUP_NUMBER)).alias("volume_group_number")).where(
         F.col("volume_group_number").isNotNull())
     path = new_work_dir(spark, "volume_groups")

@@ -34,11 +34,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh private folder
-    is made once and recorded in the session so later calls agree.
+    A session on one machine that names none gets a fresh private folder, recorded
+    in the session so later calls agree. On a cluster that is an error, since
+    executors wouldn't see each other's files.
     """
     path = spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
+        master = spark.sparkContext.master
+        if master.split("[")[0] != "local":
+            raise ValueError(f"{CHECKPOINT_KEY} must name a folder that all machines of {master} share")
         path = tempfile.mkdtemp(prefix="rxaudit-")
         spark.conf.set(CHECKPOINT_KEY, path)
     spark.sparkContext.setCheckpointDir(path)

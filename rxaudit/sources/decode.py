@@ -13,6 +13,7 @@ import csv
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from xml.etree import ElementTree as ET
 
@@ -40,6 +41,7 @@ def sniff_delimiter(text: str) -> str:
 def read_delimited(data: bytes) -> list[list[str]]:
     """Records of a delimited file, fields as text exactly (empty fields as '')."""
     text = decode_text(data)
+    csv.field_size_limit(sys.maxsize)  # a field may be as long as the file
     return [list(r) for r in csv.reader(io.StringIO(text, newline=""), delimiter=sniff_delimiter(text))]
 
 

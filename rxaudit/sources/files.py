@@ -37,36 +37,37 @@ def _base(path: str) -> str:
 
 
 def _grid_batches(batches, sheets, first_only, delimited):
-    names = ["file", "sheet", "row_no", "cells"]
+    """One batch for each file that can be read, so that a task holds one file's rows at a time."""
+    schema = pa.schema([("file", pa.string()), ("sheet", pa.string()), ("row_no", pa.int64()),
+                        ("cells", pa.list_(pa.string()))])
     for b in batches:
-        out = {n: [] for n in names}
-        for path, content in zip(b.column("path").to_pylist(), b.column("content").to_pylist()):
-            name = _base(path)
+        for path, content in zip(b.column("path").to_pylist(), b.column("content")):
             try:
-                if delimited:
-                    rows = [(None, i, r) for i, r in enumerate(D.read_delimited(content))]
-                else:
-                    rows = list(D.read_workbook(content, sheets, first_only))
+                data = content.as_py()
+                rows = ([(None, i, r) for i, r in enumerate(D.read_delimited(data))] if delimited
+                        else list(D.read_workbook(data, sheets, first_only)))
             except Exception:
-                rows = []
-            for sheet, i, cells in rows:
-                out["file"].append(name)
-                out["sheet"].append(sheet)
-                out["row_no"].append(i)
-                out["cells"].append(cells)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("file", pa.string()), ("sheet", pa.string()), ("row_no", pa.int64()), ("cells", pa.list_(pa.string()))]))
+                continue  # unreadable_files reports it
+            if rows:
+                columns = [[_base(path)] * len(rows), *map(list, zip(*rows))]
+                yield pa.RecordBatch.from_pydict(dict(zip(schema.names, columns)), schema=schema)
 
 
 def scan_delimited(spark: SparkSession, path: str) -> DataFrame:
-    """Every delimited file under ``path`` as a grid (row_no = record order from 0)."""
+    """Every delimited file under ``path`` as a grid (row_no = record order from 0).
+
+    A file that can't be decoded has no rows here and an issue in :func:`unreadable_files`.
+    """
     files = list_files(spark, path)
     return files.mapInArrow(lambda it: _grid_batches(it, None, False, True), GRID_SCHEMA)
 
 
 def scan_workbooks(spark: SparkSession, path: str, sheets: list[str] | None = None,
                    first_only: bool = False) -> DataFrame:
-    """Rows of the named sheets (default all; or only each workbook's first) as a grid."""
+    """Rows of the named sheets (default all; or only each workbook's first) as a grid.
+
+    A file that can't be decoded has no rows here and an issue in :func:`unreadable_files`.
+    """
     files = list_files(spark, path, "*.xlsx")
     return files.mapInArrow(lambda it: _grid_batches(it, sheets, first_only, False), GRID_SCHEMA)
 
@@ -139,3 +140,8 @@ def file_issues(scanned: DataFrame) -> DataFrame:
     return scanned.where(F.col("status") != "ok").select(
         "path", "file_name", F.lit("ER").alias("severity"), F.lit("File Error").alias("type"),
         F.concat(F.lit("cannot read "), F.col("reader"), F.lit(" file "), F.col("file_name")).alias("message"))
+
+
+def unreadable_files(spark: SparkSession, path: str) -> DataFrame:
+    """The issues of every file under ``path`` that the scans can't read."""
+    return file_issues(scan_files(spark, path))

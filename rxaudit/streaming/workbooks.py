@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from rxaudit.operators import sales as S
 from rxaudit.sources import store
-from rxaudit.tables import GRID_KEYS
 
 LOG_COLUMNS = ("file_name", "route", "status", "rows_loaded")
 
@@ -53,7 +52,7 @@ def workbook_batch(roster: DataFrame, out: str):
         touched = batch.select("file_name").distinct()
         spark = batch.sparkSession
         rows = store.read_runs(spark, staged, key="arrival").drop("arrival") \
-            .join(touched, "file_name", "left_semi").dropDuplicates(list(GRID_KEYS["wholesaler_cells"]))
+            .join(touched, "file_name", "left_semi").dropDuplicates(["file_name", "sheet", "row_no"])
         log = load_workbooks(rows, roster, out)
         store.write_runs(log, os.path.join(out, "log"), runs=touched, key="file_name")
     return process

@@ -1,8 +1,7 @@
 """Reading the audit tables from a folder of Parquet files.
 
 Each table is one Parquet dataset named ``<table>.parquet`` under a folder the
-caller names. Grids (``upload_cells``, ``wholesaler_cells``) may carry exact
-copies of a row; :func:`grid` drops them by their key so each row counts once.
+caller names. Stored grids (``upload_cells``, ``wholesaler_cells``) hold each row once.
 """
 
 from __future__ import annotations
@@ -11,23 +10,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Key columns that identify a grid row; rows equal in them are copies.
-GRID_KEYS = {
-    "upload_cells": ("upload_id", "sheet", "row_no"),
-    "wholesaler_cells": ("file_name", "sheet", "row_no"),
-}
-
-
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder as a DataFrame."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def grid(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A decoded-cells table with copied rows dropped (one row per key)."""
-    return table(spark, folder, name).dropDuplicates(list(GRID_KEYS[name]))
-
-
 class Tables:
     """Lazy access to every table of one folder: ``Tables(spark, path).fills``."""
 
@@ -38,6 +25,4 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        if name in GRID_KEYS:
-            return grid(self.spark, self.folder, name)
         return table(self.spark, self.folder, name)

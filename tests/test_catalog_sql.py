@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_rows, rows_of
+from comparing import duck_rows, rows_of
 from rxaudit.plans import catalog, intake, workbooks
 from rxaudit.plans import catalog_sql as S
 

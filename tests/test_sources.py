@@ -62,3 +62,13 @@ def test_scan_files_bad_file_fails_alone(spark, tmp_path):
     got = {r["file_name"]: (r["reader"], r["rows"], r["status"]) for r in FS.scan_files(spark, str(tmp_path)).collect()}
     assert got == {"p.csv": ("delimited", 3, "ok"), "d.xlsx": ("workbook", 0, "ER"),
                    "old.xls": ("unsupported", 0, "ER"), "ok.XLSX": ("workbook", 2, "ok")}
+
+
+def test_long_fields_load_and_a_corrupt_file_becomes_an_issue(spark, tmp_path):
+    long = "x" * 200_000
+    _write(str(tmp_path / "long.csv"), D.encode_delimited([["a", long]]))
+    _write(str(tmp_path / "bad.xlsx"), b"PK not a workbook")
+    assert [r["cells"] for r in FS.scan_delimited(spark, str(tmp_path / "long.csv")).collect()] == [["a", long]]
+    assert FS.scan_workbooks(spark, str(tmp_path)).count() == 0
+    issues = FS.unreadable_files(spark, str(tmp_path)).collect()
+    assert [(r["file_name"], r["severity"]) for r in issues] == [("bad.xlsx", "ER")]
