@@ -69,7 +69,7 @@ def link_buckets(entries: DataFrame, comparable, verify: Callable[[DataFrame], D
     labels = spark.createDataFrame([], "item long, component long")
     tested = spark.createDataFrame([], "a long, b long")
     open_ = entries.withColumn("component", F.col("item"))
-    hubs = 16
+    hubs = 1
     while True:
         bucket = Window.partitionBy("bucket")
         mixed = (open_.withColumn("lo", F.min("component").over(bucket)).withColumn("hi", F.max("component").over(bucket))
@@ -94,7 +94,7 @@ def link_buckets(entries: DataFrame, comparable, verify: Callable[[DataFrame], D
             labels, renamed = _joined_labels(labels, links)
             rest = _relabel(rest, renamed)
         open_ = rest
-        hubs *= 8
+        hubs *= 16
 
 
 def _relabel(df: DataFrame, renamed: DataFrame) -> DataFrame:
