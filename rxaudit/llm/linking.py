@@ -57,43 +57,47 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("item"), F.col("b").alias("component")).union(roots)
 
 
-def link_buckets(entries: DataFrame, comparable, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_buckets(entries: DataFrame, comparable: Callable, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``(item, component)`` of all items with a link to another one.
 
-    ``entries``: ``(bucket, item, size)``. ``comparable(size, size)``: a cheap
-    necessary condition as a Column. ``verify``: keeps the linked ones of distinct
-    pairs ``(a, b)`` with ``a < b``. The work follows the number of pairs of a hub
-    and an item not yet connected, which is at worst that of all pairs to compare.
+    ``entries``: ``(bucket, item)`` and columns of facts. ``comparable(fact)``: a necessary
+    condition as a Column, where ``fact(name)`` gives the facts of both sides. ``verify``:
+    keeps the linked ones of distinct pairs ``(hub, item)``. The work follows the number of
+    comparable pairs of a hub and an item not yet connected, which is at worst that of all
+    pairs to compare. Buckets are reduced to their hubs first and joined with them, so that
+    a bucket that holds much of the data is spread over tasks.
     """
     spark = entries.sparkSession
+    facts = [c for c in entries.columns if c not in ("bucket", "item")]
     labels = spark.createDataFrame([], "item long, component long")
-    tested = spark.createDataFrame([], "a long, b long")
+    tested = spark.createDataFrame([], "hub long, item long")
     open_ = entries.withColumn("component", F.col("item"))
     hubs = 1
     while True:
-        bucket = Window.partitionBy("bucket")
-        mixed = (open_.withColumn("lo", F.min("component").over(bucket)).withColumn("hi", F.max("component").over(bucket))
-                 .filter("lo <> hi").drop("lo", "hi"))
-        place = F.row_number().over(bucket.orderBy(F.xxhash64("item"), "item"))
-        mixed = stored(mixed.withColumn("place", place), "buckets")
-        if mixed.isEmpty():
+        # The hubs of a bucket: the first item of each slice of it, in a random order.
+        chance, bucket = F.xxhash64("item", F.lit(hubs)), Window.partitionBy("bucket")
+        hub = (open_.groupBy("bucket", F.pmod(chance, F.lit(hubs)).alias("slice"))
+               .agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                    F.min(F.struct(chance.alias("chance"), "item", "component", *facts)).alias("hub"))
+               .withColumn("lo", F.min("lo").over(bucket)).withColumn("hi", F.max("hi").over(bucket)).filter("lo <> hi"))
+        hub = stored(hub.select("bucket", *(F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("item", "component", *facts))), "hubs")
+        if hub.isEmpty():
             return labels
-        hub = mixed.filter(F.col("place") <= hubs).select(
-            "bucket", F.col("item").alias("hub"), F.col("size").alias("hub_size"),
-            F.col("component").alias("hub_component"), F.col("place").alias("hub_place"))
-        pairs = (mixed.join(hub, "bucket")
-                 .filter((F.col("component") != F.col("hub_component")) & (F.col("place") > F.col("hub_place"))
-                         & comparable(F.col("size"), F.col("hub_size")))
-                 .select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b")).distinct()
-                 .join(tested, ["a", "b"], "left_anti"))
-        pairs = stored(pairs, "pairs")
-        tested = tested.union(pairs)
-        rest = mixed.filter(F.col("place") > hubs).drop("place")
-        links = None if pairs.isEmpty() else stored(verify(pairs), "links")
+        pairs = (open_.join(hub, "bucket")
+                 .filter((F.col("component") != F.col("hub_component"))
+                         & comparable(lambda name: (F.col(name), F.col(f"hub_{name}"))))
+                 .select(F.col("hub_item").alias("hub"), "item").distinct())
+        # Two hubs of a bucket meet twice, and pairs met before in other buckets aren't compared again.
+        turned = pairs.select(F.col("item").alias("hub"), F.col("hub").alias("item")).filter("hub > item")
+        pairs = stored(pairs.join(turned, ["hub", "item"], "left_anti").join(tested, ["hub", "item"], "left_anti"), "pairs")
+        tested = tested.union(pairs).union(pairs.select(F.col("item").alias("hub"), F.col("hub").alias("item")))
+        rest = (open_.join(hub.select("bucket").distinct(), "bucket", "left_semi")
+                .join(hub.select("bucket", F.col("hub_item").alias("item")), ["bucket", "item"], "left_anti"))
+        links = None if pairs.isEmpty() else stored(verify(pairs).toDF("a", "b"), "links")
         if links is not None and not links.isEmpty():
             labels, renamed = _joined_labels(labels, links)
             rest = _relabel(rest, renamed)
-        open_ = rest
+        open_ = stored(rest.select(open_.columns), "open")
         hubs *= 16
 
 

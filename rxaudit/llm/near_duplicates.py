@@ -4,9 +4,10 @@ Two sets that are similar enough must share a token among the first few of each
 set (its prefix), whatever order the tokens are put in. Here several orders apply
 to all documents: each sorts tokens by how rare they are, and tokens about as rare
 in another random order. Documents meet where they share a prefix token under the
-first order. Pairs whose bitmaps differ in more bits than similar sets can differ in
-tokens are dropped, then those that share no prefix token under one of the other
-orders, and the full sets of the rest are compared. Nothing is sampled.
+first order, early enough for their sizes. Pairs whose prefixes under one of the other
+orders have no token in common are dropped, as are those whose bitmaps differ in more
+bits than similar sets can differ in tokens. The full sets of the rest are compared.
+Nothing is sampled.
 """
 
 from __future__ import annotations
@@ -25,14 +26,19 @@ from rxaudit.session import ship_package
 
 #: Token counts are kept in 2**COUNTER_BITS counters, whatever the size of the corpus, in SLICES parts.
 COUNTER_BITS, SLICES = 21, 64
-BITMAP_BITS = 1024
+BITMAP_BITS, MARK_BITS = 1024, 512
+
+
+def _tokens(text: pa.Scalar, width: int) -> np.ndarray:
+    """The sorted distinct shingle hashes of a text."""
+    return np.unique(shingle_hashes(word_hashes(text.as_py()), width))
 
 
 def _token_sets(batches: Iterator[pa.RecordBatch], width: int):
     """For each batch, it and the sorted distinct shingle hashes of each text."""
     for batch in batches:
         texts = batch.column("text")
-        yield batch, (np.unique(shingle_hashes(word_hashes(t.as_py()), width)) for t in texts)
+        yield batch, (_tokens(t, width) for t in texts)
 
 
 def _count_tokens(width: int):
@@ -82,14 +88,12 @@ def token_rarity(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _prefix(tokens: np.ndarray, rarity: np.ndarray, order: int, percent: int) -> np.ndarray:
-    """The first tokens of a set under one of the orders: as many as similar sets must meet in."""
+    """The first tokens of a set under one of the orders, in this order: as many as similar sets must meet in."""
     n = len(tokens)
     length = n - (percent * n + 99) // 100 + 1
-    if length >= n:
-        return tokens
     level = rarity[(tokens >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.uint64)
     rank = (level << np.uint64(56)) | (mix(tokens, order) >> np.uint64(8))
-    return tokens[np.argpartition(rank, length - 1)[:length]]
+    return tokens[np.argsort(rank, kind="stable")[:length]]
 
 
 def _longs(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -109,13 +113,21 @@ def _bitmap(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
-def _describe(rarity, width: int, percent: int):
-    """Set size, name and bitmap of each text, with the prefix where a set is new in this task."""
+def _marks(tokens: np.ndarray) -> np.ndarray:
+    """MARK_BITS bits, set where a token falls: without a common bit there is no common token."""
+    marked = np.zeros(MARK_BITS, np.uint8)
+    marked[(tokens % np.uint64(MARK_BITS)).astype(np.int64)] = 1
+    return np.packbits(marked).view(np.uint64)
+
+
+def _describe(rarity, width: int, percent: int, orders: int):
+    """Set size and name of each text. Where a set is new in this task, also its bitmap, its prefix
+    under the first order and the marks of its prefixes under the others."""
 
     def describe(batches):
         seen: set[int] = set()
         for batch, sets in _token_sets(batches, width):
-            names, sizes, bitmaps, prefixes = [], [], [], []
+            names, sizes, bitmaps, prefixes, marks = [], [], [], [], []
             for tokens in sets:
                 name = _set_id(tokens)
                 new = name is not None and name not in seen
@@ -123,35 +135,33 @@ def _describe(rarity, width: int, percent: int):
                     seen.add(name)
                 names.append(name)
                 sizes.append(len(tokens))
-                bitmaps.append(_bitmap(tokens))
+                bitmaps.append(_bitmap(tokens) if new else tokens[:0])
                 prefixes.append(_prefix(tokens, rarity.value, 0, percent) if new else tokens[:0])
+                marks.append(np.concatenate([tokens[:0], *(_marks(_prefix(tokens, rarity.value, order, percent))
+                                                           for order in range(1, orders) if new)]))
             yield pa.record_batch({"id": batch.column("id"), "text_key": batch.column("text_key"),
                                    "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(names, pa.int64()),
-                                   "bitmap": _longs(bitmaps), "prefix": _longs(prefixes)})
+                                   "bitmap": _longs(bitmaps), "marks": _longs(marks), "prefix": _longs(prefixes)})
 
     return describe
 
 
-def _full_sets(rarity, width: int, percent: int, orders: int):
-    """The whole set of each text, and its prefixes under the second and later orders."""
+def _compare(width: int, percent: int):
+    """Keeps the pairs of texts whose sets are similar; rows with the same hub follow each other."""
 
-    def sets_of(batches):
-        seen: set[int] = set()
-        for _, sets in _token_sets(batches, width):
-            names, whole, more = [], [], [[] for _ in range(1, orders)]
-            for tokens in sets:
-                name = _set_id(tokens)
-                if name is None or name in seen:
-                    continue
-                seen.add(name)
-                names.append(name)
-                whole.append(tokens)
-                for order, prefixes in enumerate(more, 1):
-                    prefixes.append(_prefix(tokens, rarity.value, order, percent))
-            yield pa.record_batch({"item": pa.array(names, pa.int64()), "tokens": _longs(whole)}
-                                  | {f"prefix_{i}": _longs(p) for i, p in enumerate(more, 1)})
+    def compare(batches):
+        last, hub_tokens = None, None
+        for batch in batches:
+            kept = np.zeros(batch.num_rows, bool)
+            for row, hub in enumerate(batch.column("hub").to_pylist()):
+                if hub != last:
+                    last, hub_tokens = hub, _tokens(batch.column("hub_text")[row], width)
+                tokens = _tokens(batch.column("item_text")[row], width)
+                shared = len(np.intersect1d(hub_tokens, tokens, assume_unique=True))
+                kept[row] = 100 * shared >= percent * (len(hub_tokens) + len(tokens) - shared)
+            yield batch.select(["hub", "item"]).filter(pa.array(kept))
 
-    return sets_of
+    return compare
 
 
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75,
@@ -171,45 +181,49 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
                              F.col(text_col).cast("binary").alias("text"))
     rarity = spark.sparkContext.broadcast(token_rarity(texts.select("text"), width))
     described = stored(texts.mapInArrow(
-        _describe(rarity, width, percent),
-        "id long, text_key long, n_shingles long, set_id long, bitmap array<long>, prefix array<long>"), "sets")
+        _describe(rarity, width, percent, orders), "id long, text_key long, n_shingles long, set_id long, "
+                                                   "bitmap array<long>, marks array<long>, prefix array<long>"), "sets")
 
-    entries = described.select(F.explode("prefix").alias("bucket"), F.col("set_id").alias("item"),
+    entries = described.select(F.posexplode("prefix").alias("place", "bucket"), F.col("set_id").alias("item"),
                                F.col("n_shingles").alias("size"))
     bucket = Window.partitionBy("bucket")
     entries = stored(entries.withColumn("lo", F.min("item").over(bucket)).withColumn("hi", F.max("item").over(bucket))
-                     .filter("lo <> hi").select("bucket", "item", "size").distinct(), "entries")
+                     .filter("lo <> hi").select("bucket", "item", "size", "place").distinct(), "entries")
 
+    # One text stands for each set that meets another one.
     items = entries.select(F.col("item").alias("set_id")).distinct()
-    known = stored(described.select("set_id", "n_shingles", "text_key", "bitmap").join(items, "set_id", "left_semi")
-                   .dropDuplicates(["set_id"]), "items")
-    full = "item long, tokens array<long>" + "".join(f", prefix_{i} array<long>" for i in range(1, orders))
+    known = stored(described.filter("size(bitmap) > 0").join(items, "set_id", "left_semi")
+                   .groupBy(F.col("set_id").alias("item"), F.col("n_shingles").alias("size"))
+                   .agg(F.min(F.struct("text_key", F.coalesce("id", F.lit(0)).alias("id"), "bitmap", "marks")).alias("x"))
+                   .select("item", "size", "x.*"), "items")
 
-    def beside(pairs: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    def beside(pairs: DataFrame, facts: DataFrame) -> DataFrame:
         """The facts of both items of each pair."""
-        for side in "ab":
-            one = facts.select(*(F.col(c).alias(side if c == key else f"{c}_{side}") for c in facts.columns))
-            pairs = pairs.join(one, side)
+        for side in ("item", "hub"):
+            pairs = pairs.join(facts.select(*(F.col(c).alias(side if c == "item" else f"{side}_{c}") for c in facts.columns)), side)
         return pairs
 
     def linked(pairs: DataFrame) -> DataFrame:
-        bits = F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        bits = F.aggregate(F.zip_with("hub_bitmap", "item_bitmap", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                            F.lit(0), lambda total, n: total + n)
-        likely = stored(beside(pairs, known, "set_id")
-                        .filter((100 + percent) * bits <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b")))
-                        .select("a", "b", "text_key_a", "text_key_b"), "likely")
-        keys = stored(likely.select(F.explode(F.array("text_key_a", "text_key_b")).alias("text_key")).distinct(), "keys")
-        sets = (texts.select("text_key", "text").join(keys, "text_key", "left_semi").select("text")
-                .mapInArrow(_full_sets(rarity, width, percent, orders), full))
-        both = beside(likely.select("a", "b"), stored(sets, "tokens").dropDuplicates(["item"]), "item")
-        for i in range(1, orders):
-            both = both.filter(F.arrays_overlap(f"prefix_{i}_a", f"prefix_{i}_b"))
-        shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-        total = F.size("tokens_a") + F.size("tokens_b") - shared
-        return both.filter(100 * shared >= percent * total).select("a", "b")
-
-    def comparable(one, other):
-        return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+        common = F.zip_with("hub_marks", "item_marks", lambda x, y: x.bitwiseAND(y) != 0)
+        met = [F.exists(F.slice(common, i * MARK_BITS // 64 + 1, MARK_BITS // 64), lambda x: x) for i in range(orders - 1)]
+        likely = beside(pairs, known.select("item", "size", "bitmap", "marks"))
+        for condition in (*met, (100 + percent) * bits <= (100 - percent) * (F.col("hub_size") + F.col("item_size"))):
+            likely = likely.filter(condition)
+        likely = stored(likely.select("hub", "item"), "likely")
+        asked = likely.select(F.explode(F.array("hub", "item")).alias("item")).distinct()
+        asked = stored(known.select("item", "text_key", "id").join(asked, "item", "left_semi"), "asked")
+        needed = stored(texts.withColumn("id", F.coalesce("id", F.lit(0))).join(asked, ["text_key", "id"])
+                        .select("item", "text"), "texts")
+        return beside(likely, needed).select("hub", "item", "hub_text", "item_text").mapInArrow(
+            _compare(width, percent), "hub long, item long").distinct()
+
+    def comparable(fact):
+        """Whether a common token at these places leaves enough tokens after it, in both sets."""
+        (size, other_size), (place, other_place) = fact("size"), fact("place")
+        needed = F.ceil(percent * (size + other_size) / (100 + percent) - 1e-6)
+        return (place <= size - needed) & (other_place <= other_size - needed)
 
     labels = link_buckets(entries, comparable, linked).withColumnRenamed("item", "set_id")
     rows = (described.select("id", "n_shingles", "set_id").join(labels, "set_id", "left")

@@ -126,17 +126,18 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
                    .groupBy("item").agg(F.min("text_key").alias("text_key")), "homes")
 
     def alike(pairs: DataFrame) -> DataFrame:
-        asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "asked")
+        asked = stored(pairs.select(F.explode(F.array("hub", "item")).alias("item")).distinct(), "asked")
         keys = stored(homes.join(asked, "item", "left_semi").select("text_key").distinct(), "keys")
         known = (texts.select("text_key", "text").join(keys, "text_key", "left_semi").select("text")
                  .mapInArrow(_places(cutter, True), "item long, shingles array<long>"))
         known = stored(known.join(asked, "item", "left_semi"), "shingles").dropDuplicates(["item"])
-        both = (pairs.join(known.select(F.col("item").alias("a"), F.col("shingles").alias("one")), "a")
-                .join(known.select(F.col("item").alias("b"), F.col("shingles").alias("other")), "b"))
+        both = (pairs.join(known.select("item", F.col("shingles").alias("one")), "item")
+                .join(known.select(F.col("item").alias("hub"), F.col("shingles").alias("other")), "hub"))
         shared, total = F.size(F.array_intersect("one", "other")), F.size(F.array_union("one", "other"))
-        return both.filter(100 * shared >= percent * total).select("a", "b")
+        return both.filter(100 * shared >= percent * total).select("hub", "item")
 
-    def comparable(one, other):
+    def comparable(fact):
+        one, other = fact("size")
         return 100 * F.least(one, other) >= percent * F.greatest(one, other)
 
     groups = link_buckets(entries, comparable, alike)
