@@ -52,6 +52,12 @@ class Cutter:
         return starts, mix((mix(rows, 1) * _distinct(rows)).sum(axis=1)).view(np.int64), rows
 
 
+def _parity(rows: np.ndarray) -> np.ndarray:
+    """64 bits for each sorted row: the parity of the distinct shingles that fall on each."""
+    bits = np.where(_distinct(rows), np.uint64(1) << (rows >> np.uint64(58)), np.uint64(0))
+    return np.bitwise_xor.reduce(bits, axis=1).view(np.int64)
+
+
 def _bands(cutter: Cutter, bands: int):
     """The MinHash of each band for every paragraph, twice at most in a task: in the first and in another document."""
 
@@ -72,9 +78,9 @@ def _bands(cutter: Cutter, bands: int):
                     new.append(i)
                 low = [mix(mix(rows[new], 10 + band).min(axis=1), 10 + band) if new else rows[:0, 0] for band in range(bands)]
                 out.append((np.concatenate(low).view(np.int64), np.tile(names[new], bands), np.full(len(new) * bands, doc),
-                            np.tile(_distinct(rows[new]).sum(axis=1), bands)))
-            columns = (np.concatenate(x) for x in zip(*out)) if out else (np.empty(0, np.int64),) * 4
-            yield pa.record_batch(dict(zip(("bucket", "item", "doc", "size"), map(pa.array, columns))))
+                            np.tile(_distinct(rows[new]).sum(axis=1), bands), np.tile(_parity(rows[new]), bands)))
+            columns = (np.concatenate(x) for x in zip(*out)) if out else (np.empty(0, np.int64),) * 5
+            yield pa.record_batch(dict(zip(("bucket", "item", "doc", "size", "bits"), map(pa.array, columns))))
 
     return work
 
@@ -118,9 +124,9 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
                              F.col(text_col).cast("binary").alias("text")).filter("doc is not null and text is not null")
     bucket = Window.partitionBy("bucket")
     entries = texts.select("doc", "text").mapInArrow(_bands(cutter, bands_for(percent, recall)),
-                                                     "bucket long, item long, doc long, size long")
+                                                     "bucket long, item long, doc long, size long, bits long")
     spread = [(F.min(c).over(bucket) != F.max(c).over(bucket)).alias(f"{c}s") for c in ("item", "doc")]
-    entries = stored(entries.select("*", *spread).filter("items and docs").select("bucket", "item", "size").distinct(), "entries")
+    entries = stored(entries.select("*", *spread).filter("items and docs").select("bucket", "item", "size", "bits").distinct(), "entries")
     places = stored(texts.mapInArrow(_places(cutter, False), "doc long, text_key long, start int, item long"), "places")
     homes = stored(places.join(entries.select("item").distinct(), "item", "left_semi")
                    .groupBy("item").agg(F.min("text_key").alias("text_key")), "homes")
@@ -137,8 +143,9 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
         return both.filter(100 * shared >= percent * total).select("hub", "item")
 
     def comparable(fact):
-        one, other = fact("size")
-        return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+        """Sets differ in at least as many shingles as in bits, which rules out nearly all that collide by chance."""
+        (one, other), (bits, other_bits) = fact("size"), fact("bits")
+        return (100 + percent) * F.bit_count(bits.bitwiseXOR(other_bits)) <= (100 - percent) * (one + other)
 
     groups = link_buckets(entries, comparable, alike)
     group = Window.partitionBy("group")
