@@ -3,9 +3,9 @@
 Lines walk down a tree of fixed depth: first by their number of tokens, then by their
 leading tokens, where tokens with digits count as a variable field. Each leaf has one
 template: the tokens that most of its lines agree on at their places, with the other
-places left open. Lines that follow a template which recurs in documents with different
-surroundings are boilerplate. A line that recurs only inside copies of a whole
-document has the same neighbours each time, and stays.
+places left open. Lines that follow a template which recurs in enough different documents
+are boilerplate. Documents made up almost wholly of recurring lines are copies of each
+other, so they don't count: otherwise every copy would lose its whole text.
 """
 
 from __future__ import annotations
@@ -21,36 +21,44 @@ def _field(token):
 
 
 def _lines(rows: DataFrame, depth: int) -> DataFrame:
-    """Every line with a token: its document, place, tokens, leaf of the tree, and a hash of the lines around it."""
-    around = F.transform("parts", lambda line, i: F.struct(
-        i.alias("place"), F.xxhash64(F.get("parts", i - 1), F.get("parts", i + 1)).alias("around"),
+    """Every line with a token: its document, place, letters, tokens, and leaf of the tree."""
+    parts = F.transform(F.split("text", "\n"), lambda line, i: F.struct(
+        i.alias("place"), F.length(line).alias("letters"),
         F.split(F.btrim(line, F.lit(" \t\r\f")), "[ \t\r\f]+").alias("tokens")))
     leaf = F.xxhash64(F.size("tokens"), F.transform(F.slice("tokens", 1, depth), _field))
-    return (rows.select("row", F.split("text", "\n").alias("parts")).select("row", F.explode(around).alias("line"))
-            .select("row", "line.*").filter("tokens[0] <> ''").withColumn("leaf", leaf))
+    return (rows.select("row", "copy", "length", F.explode(parts).alias("line")).select("row", "copy", "length", "line.*")
+            .filter("tokens[0] <> ''").withColumn("leaf", leaf))
 
 
-def _recurring(lines: DataFrame, min_places: int, min_variety: float) -> DataFrame:
-    """The leaves whose lines stand in enough different surroundings, for how often they occur."""
-    return (lines.groupBy("leaf", "around").agg(F.count("*").alias("n"))
-            .groupBy("leaf").agg(F.count("*").alias("places"), F.sum("n").alias("n"))
-            .filter((F.col("places") >= min_places) & (F.col("places") >= min_variety * F.col("n"))).select("leaf"))
+def _recurring(lines: DataFrame, by: str, min_documents: int) -> DataFrame:
+    """The values of ``by`` whose lines stand in enough documents; exact copies of a text count once."""
+    return (lines.groupBy(by).agg(F.count_distinct("copy").alias("n")).filter(F.col("n") >= min_documents).select(by))
+
+
+def _boilerplate(follows: DataFrame, min_documents: int, copied: float) -> DataFrame:
+    """``(row, place)`` of the lines whose template recurs in enough documents that have a text of their own."""
+    follows = stored(follows.join(_recurring(follows, "template", min_documents), "template", "left_semi"), "recurring")
+    copies = (follows.select("row", "place", "letters", "length").distinct().groupBy("row", "length")
+              .agg(F.sum("letters").alias("letters")).filter(F.col("letters") >= copied * F.col("length")).select("row"))
+    dropped = _recurring(follows.join(copies, "row", "left_anti"), "template", min_documents)
+    return follows.join(dropped, "template", "left_semi").select("row", "place")
 
 
 def without_boilerplate(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 3,
-                        min_places: int = 5, min_variety: float = 0.5, agreement: float = 0.7) -> DataFrame:
+                        min_documents: int = 5, agreement: float = 0.7, copied: float = 0.75) -> DataFrame:
     """The documents with boilerplate lines taken out of their texts, in their own columns.
 
     A line follows its leaf's template when ``agreement`` of its tokens equal those of the
-    template. A template is dropped when its lines stand between at least ``min_places``
-    different pairs of neighbours, which are at least ``min_variety`` of its lines. Every
+    template. A template is dropped when it stands in at least ``min_documents`` documents
+    with different texts, of which less than ``copied`` consists of recurring lines. Every
     document stays, if need be with an empty text; null texts stay null, rows that repeat
     an id and a text are treated alike, and blank lines stay.
     """
     row = F.xxhash64(F.col(id_col).cast("string"), F.col(text_col))
-    rows = documents.select(row.alias("row"), F.col(text_col).alias("text")).filter("text is not null")
+    rows = documents.select(row.alias("row"), F.xxhash64(text_col).alias("copy"), F.length(text_col).alias("length"),
+                            F.col(text_col).alias("text")).filter("text is not null")
     lines = _lines(rows, depth)
-    leaves = stored(_recurring(lines, min_places, min_variety), "leaves")
+    leaves = stored(_recurring(lines, "leaf", min_documents), "leaves")
     lines = stored(lines.join(leaves, "leaf", "left_semi"), "lines")
 
     most = F.struct("n", "token")
@@ -59,10 +67,10 @@ def without_boilerplate(documents: DataFrame, id_col: str = "doc_id", text_col:
                 .withColumn("token", F.when(2 * F.col("most.n") > F.col("all"), F.col("most.token")))
                 .groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("at", "token"))).alias("template")))
     same = F.size(F.filter(F.zip_with("tokens", "template", lambda token, t: token == t["token"]), lambda equal: equal))
-    follows = stored(lines.join(template, "leaf").filter(same >= agreement * F.size("tokens"))
-                     .select("row", "place", "leaf", "around"), "following")
-    dropped = stored(follows.join(_recurring(follows, min_places, min_variety), "leaf", "left_semi")
-                     .groupBy("row").agg(F.collect_set("place").alias("_places")).withColumnRenamed("row", "_row"), "dropped")
+    follows = (lines.join(template, "leaf").filter(same >= agreement * F.size("tokens"))
+               .select("row", "copy", "length", "place", "letters", F.col("leaf").alias("template")))
+    dropped = stored(_boilerplate(follows, min_documents, copied).groupBy("row")
+                     .agg(F.collect_set("place").alias("_places")).withColumnRenamed("row", "_row"), "dropped")
 
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_places", i)), "\n")
     text = F.when(F.col("_places").isNull(), F.col(text_col)).otherwise(kept)

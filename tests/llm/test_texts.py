@@ -73,6 +73,19 @@ def test_boilerplate_goes_and_copies_stay(spark):
         assert texts[doc_id] == want
 
 
+def test_shared_blocks_go_however_often_one_document_repeats_them(spark):
+    rng = random.Random(4)
+    block = ["All rights are kept by nobody", "", "Ask before you copy this", "", "Thank you for your visit"]
+    rows = [(i, "\n".join([plain(rng, 90), *block, plain(rng, 90)]), "s") for i in range(8)]
+    rows.append((8, "\n".join([plain(rng, 6000), *block * 60]), "s"))
+    # Near copies made up for the test: one word of each differs, and none may lose its text.
+    copied = [plain(rng, 40) for _ in range(6)]
+    rows += [(20 + i, "\n".join([*copied[:5], copied[5] + f" end{'abcdefghij'[i]}"]), "s") for i in range(10)]
+    texts = {r.doc_id: r.text for r in without_boilerplate(documents(spark, rows)).collect()}
+    for doc_id, text, _ in rows:
+        assert texts[doc_id] == "\n".join(x for x in text.split("\n") if not x or x not in block)
+
+
 def test_mixing_reaches_target_shares(spark):
     rows = [(i, "x" * 50, "big" if i % 10 else "small") for i in range(6000)] + [(None, None, None), (7000, "", None)]
     docs = documents(spark, rows)
