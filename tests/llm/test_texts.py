@@ -86,6 +86,19 @@ def test_shared_blocks_go_however_often_one_document_repeats_them(spark):
         assert texts[doc_id] == "\n".join(x for x in text.split("\n") if not x or x not in block)
 
 
+def test_short_lines_with_fields_follow_their_own_templates(spark):
+    rng = random.Random(6)
+    names = "ada bob cleo dan eve fay gus hal".split()
+    rows = []
+    for i, name in enumerate(names):
+        lines = [f"Page {i} of 17", f"Posted on 2024-01-0{i + 1}", f"Page {i}", "Click here to subscribe now", "Click here to read more",
+                 f"Written by our dear guest {name} today", f"Written by our dear friend {name} yesterday"]
+        own = [plain(rng, 90), f"{i} 12 7", f"Click here to {name} {name}"]
+        rows.append((i, "\n".join(own[:1] + lines + own[1:]), "\n".join(own)))
+    texts = {r.doc_id: r.text for r in without_boilerplate(documents(spark, [(i, text, "s") for i, text, _ in rows])).collect()}
+    assert texts == {i: own for i, _, own in rows}
+
+
 def test_mixing_reaches_target_shares(spark):
     rows = [(i, "x" * 50, "big" if i % 10 else "small") for i in range(6000)] + [(None, None, None), (7000, "", None)]
     docs = documents(spark, rows)
