@@ -5,8 +5,8 @@ their number of tokens, then by their leading tokens. A leaf has several templat
 line that recurs with other values in its fields, each line that recurs when its rare
 tokens are left open, and the tokens that most lines of the leaf agree on. Lines that
 follow a template which recurs in enough different documents are boilerplate. Documents
-made up almost wholly of recurring lines are copies of each other, so they don't count:
-otherwise every copy would lose its whole text.
+made up mostly of recurring lines are near copies of each other, so they don't count:
+otherwise every copy would lose most of its text.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from rxaudit.llm.linking import stored
 
-
 #: A token with a digit. It begins after a space, and no part of it is read twice.
 FIELD = r"(?<![^ \t\r\f\n])[^ \t\r\f\n0-9]*+[0-9][^ \t\r\f\n]*+"
 
@@ -61,7 +60,7 @@ def _boilerplate(follows: DataFrame, min_documents: int, copied: float) -> DataF
 
 
 def without_boilerplate(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = 3,
-                        min_documents: int = 5, agreement: float = 0.7, copied: float = 0.75) -> DataFrame:
+                        min_documents: int = 5, agreement: float = 0.7, copied: float = 0.5) -> DataFrame:
     """The documents with boilerplate lines taken out of their texts, in their own columns.
 
     A line follows a template when ``agreement`` of its tokens are the template's; any
