@@ -48,12 +48,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated so that small sources weigh more, in random order."""
-    return mixed(docs)
+    return mixed(docs, copy_col="copy")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The subword ids of each document, with some merges dropped."""
-    return docs.select("doc_id", "source", encode(spark, "text", read_vocabulary()).alias("ids"))
+    """The subword ids of each document, with some merges dropped, others in each copy."""
+    ids = encode(spark, "text", read_vocabulary(), copy=F.xxhash64("doc_id", "copy"))
+    return docs.select("doc_id", "source", ids.alias("ids"))
 
 
 STAGES = [("toxicity", drop_toxic), ("line templates", drop_boilerplate), ("near duplicates", keep_one_of_each),

@@ -51,9 +51,12 @@ def _count_limits(rate):
 
 
 def mixed(documents: DataFrame, weights: dict[str | None, float] | None = None, exponent: float = 0.5, seed: int = 1,
-          source_col: str = "source", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+          source_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
+          copy_col: str | None = None) -> DataFrame:
     """The documents, each repeated by its count, in a random order over all partitions; columns stay as they are.
 
+    With ``copy_col``, a column of that name numbers the copies of each document from 1.
+
     Rates up to 700 copies on average are possible. The number of copies depends on the
     seed, the id and the text, so rows that repeat both are repeated alike. A null id or
     text is hashed like a value of its own.
@@ -69,5 +72,6 @@ def mixed(documents: DataFrame, weights: dict[str | None, float] | None = None,
                 .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies")))))
     place = F.xxhash64(F.lit(seed + 1), F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col("_mix_copy"))
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (repeated.withColumn("_mix_place", place).select(*documents.columns, "_mix_place")
-            .repartition(parts, "_mix_place").sortWithinPartitions("_mix_place").select(*documents.columns))
+    columns = [F.col(c) for c in documents.columns if c != copy_col] + ([F.col("_mix_copy").alias(copy_col)] if copy_col else [])
+    return (repeated.withColumn("_mix_place", place).select(*columns, "_mix_place")
+            .repartition(parts, "_mix_place").sortWithinPartitions("_mix_place").drop("_mix_place"))

@@ -67,7 +67,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def subword_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as subword ids with dropped merges, and whether they decode to its text."""
     vocabulary = read_vocabulary()
-    return (table(spark, folder, "documents").select("doc_id", "text", encode(spark, "text", vocabulary).alias("ids"))
+    ids = encode(spark, "text", vocabulary, copy=F.xxhash64("doc_id"))
+    return (table(spark, folder, "documents").select("doc_id", "text", ids.alias("ids"))
             .select("doc_id", "ids", F.size("ids").alias("n_ids"),
                     decode(spark, "ids", vocabulary).eqNullSafe(F.col("text")).alias("intact")))
 

@@ -1,8 +1,8 @@
 """Subword encoding with dropped merges, and lossless decoding.
 
 A merge vocabulary joins neighbouring pieces of a word, the best-ranked pair first. With
-dropout, a keyed hash skips some of the candidate merges, so the same text is cut in
-various ways under various seeds; each encoding decodes to the same text. Characters that
+dropout, a hash skips some of the candidate merges, anew for every place of every text,
+so a word is cut in ever more ways as the texts grow; each encoding decodes to the same text. Characters that
 the vocabulary lacks become bytes.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from rxaudit.llm.shingles import mix
 from rxaudit.session import ship_package
 
 #: No piece joins a letter with the space, or the line end, after it; so these parts of a text are cut independently.
@@ -74,8 +74,8 @@ def _skips(salt, i, j, dropout: float):
 class Encoder:
     """Cuts many units at once: each keeps an agenda of candidate merges, and takes its best one in every step."""
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0, key: int = 0):
-        self.dropout, self.key, self.bytes_ = dropout, key, vocabulary.bytes_
+    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0):
+        self.dropout, self.bytes_ = dropout, vocabulary.bytes_
         self.size = max(vocabulary.ids.values()) + 1
         symbols, self.pairs, self.ranks, self.results = vocabulary.merges()
         self.letters = np.full(0x110000, -1, np.int64)
@@ -92,22 +92,23 @@ class Encoder:
             found &= ~_skips(salt, i, j, self.dropout)
         return np.where(found, self.ranks[at] << 32 | i, NEVER), self.results[at]
 
-    def encode(self, units: list[str], block: int = 8192) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, units: list[str], salts: np.ndarray | None = None, block: int = 8192) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all units in a row, and where each unit begins in them (with the end of the last).
 
+        ``salts`` has a random number for each unit, which decides on the merges that it skips.
         Units are cut in blocks whose arrays fit a processor's cache.
         """
-        parts = [self._encode(units[i:i + block]) for i in range(0, len(units), block)]
+        salts = np.zeros(len(units), np.uint64) if salts is None else salts
+        parts = [self._encode(units[i:i + block], salts[i:i + block]) for i in range(0, len(units), block)]
         sizes = [np.diff(begins) for _, begins in parts]
         ids = np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in parts)])
         return ids, np.concatenate([[0], np.cumsum(np.concatenate([np.empty(0, np.int64), *sizes]))]).astype(np.int64)
 
-    def _encode(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, units: list[str], salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         text = "".join(units)
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         sizes = np.fromiter(map(len, units), np.int64, len(units))
         first = np.cumsum(sizes) - sizes
-        salts = np.fromiter((zlib.crc32(u.encode(), self.key) for u in units), np.uint64, len(units))
         unit = np.repeat(np.arange(len(units)), sizes)
         start = np.arange(len(points)) - first[unit]
         symbol, end = self.letters[points], start + 1
@@ -160,37 +161,40 @@ class Encoder:
 
 
 def encode(spark: SparkSession, text: Column | str, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 1,
-           ways: int = 4) -> Column:
+           copy: Column | str | None = None) -> Column:
     """The ids of the whole text as ``array<int>``; null for a null text, none for an empty one.
 
-    ``dropout`` is the chance to skip a merge. Each text takes one of ``ways`` keys by its
-    own hash, so a word is cut in up to so many ways within a run, and in others under
-    another seed. Equal texts are encoded alike.
+    ``dropout`` is the chance to skip a merge. The seed, the text, the word's place in it
+    and ``copy``, a whole number, decide which ones are skipped. So a word is cut anew each
+    time it occurs, and equal texts are encoded alike only if their ``copy`` is the same.
     """
     ship_package(spark, "rxaudit")
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def work(batches):
-        encoders = [Encoder(shared.value, dropout, seed * ways + way) for way in range(ways)]
-        for texts in batches:
-            encoded: list[np.ndarray] = [np.empty(0, np.int32)] * len(texts)
-            for way, encoder in enumerate(encoders):
-                seen: dict[str, int] = defaultdict(lambda: len(seen))
-                rows = []
-                for row, value in enumerate(texts):
-                    value = value.as_py()
-                    if value and zlib.crc32(value.encode()) % ways == way:
-                        rows.append((row, np.fromiter(map(seen.__getitem__, UNIT.findall(" " + value)), np.int64)))
-                ids, begins = encoder.encode(list(seen))
-                for row, units in rows:
-                    sizes = begins[units + 1] - begins[units]
-                    ends = np.cumsum(sizes)
-                    encoded[row] = ids[np.arange(ends[-1]) + np.repeat(begins[units] - ends + sizes, sizes)]
-            offsets = np.concatenate([[0], np.cumsum(list(map(len, encoded)))]).astype(np.int32)
-            ids = np.concatenate(encoded) if encoded else np.empty(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids), mask=texts.is_null())
-
-    return F.arrow_udf(_typed(work), "array<int>")(text)
+        encoder = Encoder(shared.value, dropout)
+        for texts, copies in batches:
+            ids, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+            units: list[str] = []
+            salts, ends = [np.empty(0, np.uint64)], [0]
+            for row, (value, number) in enumerate(zip(texts, copies), 1):
+                value = value.as_py()
+                if value:
+                    found = UNIT.findall(" " + value)
+                    start = mix(np.array([zlib.crc32(value.encode()), number.as_py() or 0], np.int64).view(np.uint64), seed)
+                    units += found
+                    salts.append(mix(start[0] ^ (start[1] >> np.uint64(1)) ^ np.arange(len(found), dtype=np.uint64), seed))
+                ends.append(len(units))
+                if len(units) > 1 << 16 or row == len(texts):
+                    cut, begins = encoder.encode(units, np.concatenate(salts))
+                    ids.append(cut)
+                    sizes.append(np.diff(begins[ends]))
+                    units, salts, ends = [], [np.empty(0, np.uint64)], [0]
+            offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)), mask=texts.is_null())
+
+    number = F.lit(0) if copy is None else F.col(copy) if isinstance(copy, str) else copy
+    return F.arrow_udf(_typed(work, tuple[pa.Array, ...]), "array<int>")(text, number.cast("long"))
 
 
 def decode(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -208,9 +212,9 @@ def decode(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Co
     return F.arrow_udf(_typed(work), "string")(ids)
 
 
-def _typed(work):
+def _typed(work, batch=pa.Array):
     """Mark a function as one from batches to batches, so that it keeps its state over a task."""
     from collections.abc import Iterator
 
-    work.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    work.__annotations__ = {"batches": Iterator[batch], "return": Iterator[pa.Array]}
     return work

@@ -150,3 +150,13 @@ def test_subwords_decode_to_the_same_text(spark, vocabulary):
         assert ids.filter(~decode(spark, "ids", vocabulary).eqNullSafe(F.col("text"))).count() == 0
         cuts.add(tuple(ids.filter("doc_id = 0").first().ids))
     assert len(cuts) > 1
+
+
+def test_a_word_is_cut_anew_wherever_it_occurs(spark, vocabulary):
+    docs = documents(spark, [(i, "internationalisation\n" * 200, "s") for i in range(2)])
+    rows = docs.select(encode(spark, "text", vocabulary, 0.3, copy="doc_id").alias("ids")).collect()
+    line_end = vocabulary.ids.get("\n", vocabulary.bytes_[10])
+    cuts = {tuple(x.split(f" {line_end} ")) for x in (" ".join(map(str, r.ids)) for r in rows)}
+    assert len(cuts) == 2 and all(len(set(cut)) > 20 for cut in cuts)
+    copies = mixed(docs, {"s": 1}, copy_col="copy")
+    assert copies.columns == [*docs.columns, "copy"] and copies.groupBy("doc_id", "copy").count().filter("count > 1").isEmpty()
