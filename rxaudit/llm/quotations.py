@@ -2,7 +2,8 @@
 
 Replies quote earlier messages with one ``>`` for each level. A run of lines of one
 level is a passage. Passages and messages are compared by a hash of their letters and
-digits, so that new line breaks, spaces and punctuation don't matter. The least deeply
+digits, so that new line breaks, spaces and punctuation don't matter. A passage that is
+no whole message is looked up by its paragraphs, lines and sentences. The least deeply
 quoted passage with a known source names the message that is answered.
 """
 
@@ -45,6 +46,27 @@ def _hash(text):
     return F.when(plain != "", F.xxhash64(plain))
 
 
+def _pieces(text):
+    """The paragraphs, lines and sentences of a text."""
+    ends = r"\n(?:[ \t\r]*+\n)++"
+    return F.array_distinct(F.concat(F.split(text, ends), F.split(text, "\n"), F.split(text, rf"(?<=[.!?])\s++|{ends}")))
+
+
+def _partly_quoted(rows: DataFrame, unknown: DataFrame) -> DataFrame:
+    """``(_key, place, part_of)``: the earliest message with the longest piece found of each unknown passage."""
+    wanted = (unknown.select("_key", "in_group", "at", "place", F.explode(_pieces(F.col("unknown"))).alias("piece"))
+              .select("_key", "in_group", "at", "place", F.length("piece").alias("letters"), _hash(F.col("piece")).alias("hash"))
+              .filter("hash is not null"))
+    wanted = stored(wanted, "wanted")
+    own = F.explode(F.filter("parts", lambda part: part["level"] == 0)).alias("part")
+    pieces = (rows.select("in_group", "at", own).select("in_group", "at", F.explode(_pieces(F.col("part.text"))).alias("piece"))
+              .select("in_group", "at", _hash(F.col("piece")).alias("hash"))
+              .join(wanted.select("in_group", "hash").distinct(), ["in_group", "hash"], "left_semi")
+              .groupBy("in_group", "hash").agg(F.min("at").alias("source")))
+    return (wanted.join(pieces, ["in_group", "hash"]).filter("source < at").groupBy("_key", "place")
+            .agg(F.min(F.struct((-F.col("letters")).alias("letters"), "source"))["source"].alias("part_of")))
+
+
 def reply_threads(messages: DataFrame, group_col: str = "conv_id", order_col: str = "turn",
                   text_col: str = "text") -> DataFrame:
     """The messages without quotations, linked to what they answer and sorted for reading.
@@ -53,7 +75,7 @@ def reply_threads(messages: DataFrame, group_col: str = "conv_id", order_col: st
     ``order_col``. Added columns: ``reply_to`` (the order of the message answered, null for
     none), ``thread`` (that of the message the exchange began with), ``depth`` (answers in
     between), and ``quotes``, an array of (level, source), with a null source for unknown
-    passages. ``text_col`` keeps only the message's own words, null if it was null. Where
+    passages. Passages can be whole messages or parts of them; the longest part decides. ``text_col`` keeps only the message's own words, null if it was null. Where
     several messages match a passage, the earliest counts. Rows with a null group or order
     stay by themselves, and rows that repeat both and the text are linked alike. The result is sorted
     by group, thread and order, so a message comes after the one it answers.
@@ -71,9 +93,13 @@ def reply_threads(messages: DataFrame, group_col: str = "conv_id", order_col: st
     quoted = (rows.select("_key", "in_group", "at", F.posexplode("parts").alias("place", "part"))
               .filter("part.level > 0").withColumn("hash", _hash(F.col("part.text"))))
     found = quoted.join(sources, ["in_group", "hash"], "left").withColumn("source", F.expr("if(source < at, source, null)"))
-    links = (found.distinct().groupBy("_key").agg(
-        F.min(F.when(F.col("source").isNotNull(), F.struct("part.level", "place", "source"))).alias("nearest"),
-        F.array_sort(F.collect_list(F.struct("place", "part.level", "source"))).alias("quotes")))
+    found = stored(found.distinct().select("_key", "in_group", "at", "place", "part.level", "source",
+                                           F.when(F.col("source").isNull(), F.col("part.text")).alias("unknown")), "found")
+    found = (found.join(_partly_quoted(rows, found.filter("unknown is not null")), ["_key", "place"], "left")
+             .withColumn("source", F.coalesce("source", "part_of")))
+    links = (found.groupBy("_key").agg(
+        F.min(F.when(F.col("source").isNotNull(), F.struct("level", "place", "source"))).alias("nearest"),
+        F.array_sort(F.collect_list(F.struct("place", "level", "source"))).alias("quotes")))
     links = stored(links.select("_key", F.col("nearest.source").alias("reply_to"), F.transform(
         "quotes", lambda q: F.struct(q["level"].alias("level"), q["source"].alias("source"))).alias("quotes")), "links")
 

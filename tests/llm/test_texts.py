@@ -125,6 +125,17 @@ def test_replies_are_linked_and_freed_of_quotes(spark):
     assert got.count() == len(rows)
 
 
+def test_quoted_parts_of_messages_are_linked(spark):
+    # Chat turns made up for the test.
+    rows = [(1, 0, "The train is late. We wait at the old bridge.\nBring a coat.\n\nThe dog comes too."), (1, 1, "Fine."),
+            (1, 2, "> We wait at the\n> old bridge.\nWhich one?"), (1, 3, "> The dog comes too.\nGood."),
+            (1, 4, "> The train is late. We wait at the old bridge.\n> Bring a coat.\n\n> The dog comes too.\nYes."),
+            (1, 5, "> Nobody wrote this.\nOh.")]
+    got = reply_threads(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
+    assert {r.turn: r.reply_to for r in got} == {0: None, 1: None, 2: 0, 3: 0, 4: 0, 5: None}
+    assert [q.source for r in got if r.turn == 4 for q in r.quotes] == [0, 0]
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return read_vocabulary()
