@@ -57,18 +57,24 @@ def mixed(documents: DataFrame, weights: dict[str | None, float] | None = None,
 
     With ``copy_col``, a column of that name numbers the copies of each document from 1.
 
-    Rates up to 700 copies on average are possible. The number of copies depends on the
+    High rates are drawn in several equal parts and added up, since the probability of no
+    copies would be too small a number for them. The number of copies depends on the
     seed, the id and the text, so rows that repeat both are repeated alike. A null id or
     text is hashed like a value of its own.
     """
     rates = repetition_rates(documents, weights, exponent, source_col, text_col)
-    limits = stored(rates.select(F.col("source").alias("_mix_source"),
-                                 _count_limits(F.least("rate", F.lit(700.0))).alias("_mix_limits")), "rates")
+    parts = F.greatest(F.ceil(F.col("rate") / 500), F.lit(1)).cast("int")
+    limits = stored(rates.select(F.col("source").alias("_mix_source"), parts.alias("_mix_parts"),
+                                 _count_limits(F.col("rate") / parts).alias("_mix_limits")), "rates")
     key = F.xxhash64(F.lit(seed), F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col(text_col))
-    uniform = F.shiftrightunsigned(key, 11) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("_mix_limits", lambda limit: limit <= F.col("_mix_uniform")))
+
+    def drawn(part):
+        uniform = F.shiftrightunsigned(F.xxhash64("_mix_key", part), 11) / F.lit(float(1 << 53))
+        return F.size(F.filter("_mix_limits", lambda limit: limit <= uniform))
+
+    copies = F.aggregate(F.sequence(F.lit(1), "_mix_parts"), F.lit(0), lambda so_far, part: so_far + drawn(part))
     repeated = (documents.join(limits, F.col(source_col).eqNullSafe(F.col("_mix_source")))
-                .withColumn("_mix_uniform", uniform).withColumn("_mix_copies", copies).filter("_mix_copies > 0")
+                .withColumn("_mix_key", key).withColumn("_mix_copies", copies).filter("_mix_copies > 0")
                 .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies")))))
     place = F.xxhash64(F.lit(seed + 1), F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col("_mix_copy"))
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))

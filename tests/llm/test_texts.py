@@ -113,6 +113,12 @@ def test_mixing_reaches_target_shares(spark):
     assert mixed(docs.limit(0)).count() == 0
 
 
+def test_rare_sources_reach_high_targets(spark):
+    docs = documents(spark, [(i, "x" * (10 if i < 20 else 20000), "rare" if i < 20 else "big") for i in range(40)])
+    counts = {r.source: r["count"] for r in mixed(docs, {"rare": 1, "big": 1}).groupBy("source").count().collect()}
+    assert abs(counts["rare"] / 20 / 1000.5 - 1) < 0.05
+
+
 def test_replies_are_linked_and_freed_of_quotes(spark):
     # Chat turns made up for the test.
     rows = [(1, 0, "Where is the key?\nI need it."), (1, 1, "On the shelf.\n> where is the key? I\n> need it."),
