@@ -13,7 +13,10 @@ from rxaudit.llm.nearest_vectors import nearest_vectors
 from rxaudit.llm.quality import fit_quality, quality
 from rxaudit.llm.repeated_passages import repeated_passages
 from rxaudit.llm.subwords import decode, encode, read_vocabulary
+from rxaudit.llm.token_alignment import align_tokens
+from rxaudit.llm.token_counts import token_counts
 from rxaudit.llm.toxicity import fit_toxicity, toxicity
+from rxaudit.llm.whitening import whiten
 from rxaudit.tables import table
 
 
@@ -81,3 +84,18 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def passages_shared_by_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The passages of 50 words or more that several documents share, with the document that keeps each."""
     return repeated_passages(table(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens every document has, and whether they exceed 4096."""
+    return token_counts(table(spark, folder, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return align_tokens(table(spark, folder, "documents"))[0]
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every vector."""
+    return whiten(table(spark, folder, "embeddings"))
