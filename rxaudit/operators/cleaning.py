@@ -144,10 +144,14 @@ def drop_metadata_rows(df: DataFrame, keywords: tuple[str, ...] = METADATA_KEYWO
     return df.where(~(hit & (empty * 2 > F.size("cells"))))
 
 
+#: What a column without a name is called, followed by its 1-based position.
+BLANK_NAME = "Blank Named Column "
+
+
 def name_blank_columns(header: Column) -> Column:
     """Null or blank names at 1-based position i become ``Blank Named Column i``."""
     return F.transform(header, lambda x, i: F.when(x.isNull() | (strip_ws(x) == ""),
-                                                   F.concat(F.lit("Blank Named Column "), (i + 1).cast("string")))
+                                                   F.concat(F.lit(BLANK_NAME), (i + 1).cast("string")))
                        .otherwise(x))
 
 

@@ -63,6 +63,8 @@ MEASURE_COLUMNS = tuple(c for _, c in MEASURES)
 # Account sheet identity columns; affiliation headers come in two spellings.
 AFFILIATION_NUMBER = ("Affiliation Level 3 Number", "Affiliation Level 3 Number - Current Version")
 SHIP_TO_NUMBER = "Ship To Customer Number"
+SHIP_TO_NAME = "Ship To Customer Name"
+SOLD_TO_NUMBER = "Sold To Customer Number"
 VOLUME_GROUP_NUMBER = "Volume Group Number"
 VOLUME_GROUP_NAME = "Volume Group  Name"
 CAMPUS_NUMBER = "Campus Number"
@@ -72,8 +74,49 @@ IGNORED_VOLUME_GROUP_COLUMN = "Ship to Affiliation Level3 Customer Name_Current
 
 # Rebate sheet columns.
 FEE_HEADER = "Monthly Source Admin Fee"
-REBATE_COLUMNS = {"customer_number": "Customer #", "campus_number": "Campus Number", "net_sales": "Net Sales",
-                  "total_brand": "Total Brand"}
+REBATE_CAMPUS = "Campus Number"
+# Text and number columns of a rebate workbook besides campus and admin fees: header and column name.
+REBATE_TEXTS = (
+    ("Customer #", "customer_number"),
+    ("Customer Name", "customer_name"),
+    ("DBA Name", "dba"),
+    ("Affiliation Level 2", "affiliation_number"),
+    ("Affiliation Level 2 Name", "affiliation_name"),
+    ("Volume Group", "volume_group"),
+    ("Payer Customer Number", "payer_customer_number"),
+)
+REBATE_MEASURES = (
+    ("Net Sales", "net_sales"),
+    ("Total Rx", "total_rx"),
+    ("Brand Net", "brand_net"),
+    ("Source Sales", "source_sales"),
+    ("SPX 1 Net", "spx_1_net"),
+    ("SPX 2 Net", "spx_2_net"),
+    ("SPX 3 Net", "spx_3_net"),
+    ("SPX 4 Net", "spx_4_net"),
+    ("SPX 5 Net", "spx_5_net"),
+    ("GLP-1 Anti-Diabetics", "glp1_antidiabetics"),
+    ("SPD Sales", "spd_sales"),
+    ("Dropship", "dropship"),
+    ("Brand Rebatable", "brand_rebatable"),
+    ("Net RX After exclusions", "net_rx"),
+    ("Source Rebatable", "source_rebatable"),
+    ("Campus Source Sales", "campus_source_sales"),
+    ("Campus \nNet RX After exclusions", "campus_net_rx"),
+    ("Generic Compliance", "generic_compliance"),
+    ("Campus Compliance based on Net RX Sales (after exclusions)", "campus_compliance"),
+    ("Volume Group Compliance based on Net RX Sales (after exclusions)", "volume_group_compliance"),
+    ("Net Sales per Location", "net_sales_per_location"),
+    ("Revised Payment Terms", "revised_payment_terms"),
+    ("Payment Terms Rebate %", "payment_terms_rebate_pct"),
+    ("Payments Terms Rebate $", "payment_terms_rebate"),
+    ("Monthly Source Rebate % - via Campus Compliance", "monthly_source_rebate_pct"),
+    ("Monthly Source", "monthly_source"),
+    ("Brand Rebate %", "brand_rebate_pct"),
+    ("Brand Rebate $", "brand_rebate"),
+    ("Total Brand Rebate %", "total_brand_rebate_pct"),
+    ("Total Brand", "total_brand"),
+)
 
 NULL_TOKENS = ("#MULTIVALUE",)
 SHEET_KEYS = ("file_name", "sheet")
@@ -190,21 +233,21 @@ def campus_links(roster: DataFrame) -> DataFrame:
                        .agg(F.min("pharmacy_id").alias("pharmacy_id")))
 
 
-def raw_measures() -> list[Column]:
-    """All 25 measures as one array ``_m`` (missing → 0), in :data:`MEASURES` order.
+def raw_measures(measures: tuple[tuple[str, str], ...] = MEASURES) -> list[Column]:
+    """All measures as one array ``_m`` (missing → 0), in the given order.
 
     One lambda over the header positions keeps the generated code small
     whatever the number of measures.
     """
-    names = F.array(*[F.lit(h) for h, _ in MEASURES])
+    names = F.array(*[F.lit(h) for h, _ in measures])
     pos = F.transform(names, lambda h: F.array_position(F.col("header"), h))
     vals = F.transform(pos, lambda p: default_number(F.when(p > 0, F.try_element_at(F.col("cells"), p.cast("int")))))
     return [vals.alias("_m")]
 
 
-def measure_values() -> list[Column]:
+def measure_values(measures: tuple[tuple[str, str], ...] = MEASURES) -> list[Column]:
     """The measures of the ``_m`` array as named columns."""
-    return [F.element_at(F.col("_m"), i + 1).alias(c) for i, c in enumerate(MEASURE_COLUMNS)]
+    return [F.element_at(F.col("_m"), i + 1).alias(c) for i, (_, c) in enumerate(measures)]
 
 
 def account_rows(grid: DataFrame, roster: DataFrame) -> DataFrame:
@@ -216,11 +259,13 @@ def account_rows(grid: DataFrame, roster: DataFrame) -> DataFrame:
         "file_name", "row_no",
         clean_cell(cell(AFFILIATION_NUMBER), NULL_TOKENS).alias("affiliation_number"),
         clean_cell(cell(SHIP_TO_NUMBER), NULL_TOKENS).alias("ship_to_number"),
+        clean_cell(cell(SHIP_TO_NAME), NULL_TOKENS).alias("ship_to_name"),
+        clean_cell(cell(SOLD_TO_NUMBER), NULL_TOKENS).alias("sold_to_number"),
         clean_cell(cell(VOLUME_GROUP_NUMBER), NULL_TOKENS).alias("volume_group_number"),
         campus.alias("campus_number"), *raw_measures(),
         source_json(F.col("header"), F.col("cells")).alias("source"))
-    acc = acc.select("file_name", "row_no", "affiliation_number", "ship_to_number", "volume_group_number",
-                     "campus_number", *measure_values(), "source")
+    acc = acc.select("file_name", "row_no", "affiliation_number", "ship_to_number", "ship_to_name", "sold_to_number",
+                     "volume_group_number", "campus_number", *measure_values(), "source")
     per = periods(grid)
     files = rows.select("file_name").distinct()
     stamped = files.join(per, "file_name", "left").select(
@@ -273,20 +318,17 @@ def rebate_rows(grid: DataFrame, roster: DataFrame) -> DataFrame:
     """Customer rebate rows with fee rate and amount, linked to pharmacies by campus."""
     g = drop_disclaimer(rebate_files(grid))
     rows = sheet_rows(g, None, header_row=1, trim_names=True).join(fee_columns(grid), "file_name", "left")
-    num = default_number
 
     def at(p: Column) -> Column:
         return F.when(p.isNotNull(), F.try_element_at(F.col("cells"), (p + 1).cast("int")))
 
     out = rows.select(
-        "file_name", "row_no",
-        clean_cell(cell(REBATE_COLUMNS["customer_number"]), NULL_TOKENS).alias("customer_number"),
-        F.coalesce(integer_of(cell(REBATE_COLUMNS["campus_number"])), F.lit(0).cast("long")).alias("campus_number"),
-        num(cell(REBATE_COLUMNS["net_sales"])).alias("net_sales"),
-        num(at(F.col("rate_position"))).alias("fee_rate"),
-        num(at(F.col("amount_position"))).alias("fee_amount"),
-        num(cell(REBATE_COLUMNS["total_brand"])).alias("total_brand"),
-        source_json(F.col("header"), F.col("cells")).alias("source"))
+        "file_name", "row_no", *[clean_cell(cell(h), NULL_TOKENS).alias(c) for h, c in REBATE_TEXTS],
+        F.coalesce(integer_of(cell(REBATE_CAMPUS)), F.lit(0).cast("long")).alias("campus_number"),
+        default_number(at(F.col("rate_position"))).alias("fee_rate"),
+        default_number(at(F.col("amount_position"))).alias("fee_amount"),
+        *raw_measures(REBATE_MEASURES), source_json(F.col("header"), F.col("cells")).alias("source"))
+    out = out.select(*[c for c in out.columns if c != "_m"], *measure_values(REBATE_MEASURES))
     return out.join(campus_links(roster), "campus_number", "left")
 
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxaudit.functions.numbers import digits_only
 from rxaudit.functions.text import utc_date
 from rxaudit.operators import maintenance as MT
+from rxaudit.operators import related as RT
 from rxaudit.operators import relations as RL
+from rxaudit.operators import sales as S
 from rxaudit.plans import reports
-from rxaudit.session import new_work_dir
+from rxaudit.session import cut_lineage, new_work_dir
 from rxaudit.sources import store
 from rxaudit.tables import Tables
 
@@ -49,6 +52,66 @@ def pharmacy_profiles_query(spark, folder):
     return RL.pharmacy_profiles(Tables(spark, folder).pharmacy_roster)
 
 
+def related_rows_query(spark, folder):
+    """Roster pharmacies with their runs: the last one's id, all as records, and all with their uploads."""
+    t = Tables(spark, folder)
+    uploads = RT.Relation("uploads", t.upload_files, "run_id", "run_id", "upload_id", ("upload_id", "file_name"))
+
+    def runs(name: str) -> RT.Relation:
+        return RT.Relation(name, t.audit_runs, "pharmacy_id", "pharmacy_id", "run_id", ("run_id", "name", "status"),
+                           relations=(uploads,))
+
+    out = t.pharmacy_roster.select("pharmacy_id")
+    for name, mode in (("last_run_id", "id"), ("runs_flat", "flat"), ("runs_nested", "nested")):
+        out = RT.attach(out, runs(name), mode)
+    return out
+
+
+# Terms of the text-search example over invoice lines.
+SEARCH_EXAMPLE = [("drug_name", "ER TAB"), ("ndc", "0071"), ("invoice_no", "-0007"), ("distributor.description", "Harbor")]
+
+
+def match_any_query(spark, folder, terms=SEARCH_EXAMPLE):
+    """Invoice lines that meet any of the terms, with their distributor's name."""
+    t = Tables(spark, folder)
+    names = t.distributor_codes.select(F.col("id").alias("distributor_id"), F.col("description").alias("distributor"))
+    found = RT.match_any(t.invoice_lines, terms, {"distributor": (t.distributor_codes, "id", "distributor_id")})
+    return found.join(names, "distributor_id", "left").select(
+        "run_id", "distributor_id", "distributor", "ndc", "drug_name", "quantity", "invoice_no")
+
+
+def resolve_by_name_query(spark, folder):
+    """Resolve the workbooks' customer names to pharmacies; append those that don't exist to the pharmacy table."""
+    t = Tables(spark, folder)
+    names = S.account_rows(t.wholesaler_cells, t.pharmacy_roster).select(F.col("ship_to_name").alias("customer_name")).union(
+        S.rebate_rows(t.wholesaler_cells, t.pharmacy_roster).select("customer_name"))
+    path = new_work_dir(spark, "pharmacies")
+    t.pharmacy_roster.select("pharmacy_id", "corp_name").write.parquet(path)
+    found = RT.resolve_names(names, spark.read.parquet(path)).withColumn("created", F.col("matches") == 0)
+    found = cut_lineage(found)
+    new = found.where("created").select(F.concat(F.lit("new-"), F.md5(F.col("customer_name").cast("binary"))).alias("pharmacy_id"),
+                                        F.col("customer_name").alias("corp_name"))
+    new.write.mode("append").parquet(path)
+    return found
+
+
+def form_profiles(roster: DataFrame) -> DataFrame:
+    """All that is known of each pharmacy, one flat record each: the roster's columns and those of pharmacy_profiles."""
+    derived = RL.pharmacy_profiles(roster).select("pharmacy_id", "created_date", "city_state_zip", "contact_name")
+    return roster.withColumns({"phone": digits_only(F.col("phone"))}).join(derived, "pharmacy_id")
+
+
+# The form template of the example: form field and profile column. The roster has no fax numbers.
+FORM_EXAMPLE = {"Buying_Group": "volume_group_name", "Date": "created_date", "Pharmacy_Name": "corp_name", "DBA": "dba",
+                "City-State-Zip": "city_state_zip", "Contact_Name": "contact_name", "Address": "address_line1",
+                "Phone": "phone", "Fax": "fax"}
+
+
+def form_fields_query(spark, folder, fields=FORM_EXAMPLE):
+    """Each pharmacy's form, a row for each field."""
+    return RT.form_rows(RT.fill_form(form_profiles(Tables(spark, folder).pharmacy_roster), fields))
+
+
 # Conditions of the structured-filter example over fills.
 FILTER_EXAMPLE = [
     RL.Condition("drug_name", "icontains", "tab"),

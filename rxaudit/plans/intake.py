@@ -31,12 +31,13 @@ def _grid(spark, folder) -> DataFrame:
 
 
 def clean_files_query(spark: SparkSession, folder: str, write: bool = True) -> DataFrame:
-    """Clean every upload; writes one cleaned CSV per file and returns the rows."""
-    rows, _issues = C.clean_files(_grid(spark, folder))
+    """Clean every upload; writes one cleaned CSV per file, and issues of files without a header; returns the rows."""
+    rows, issues = C.clean_files(_grid(spark, folder))
     rows = rows.select("upload_id", "row_no", "header", "cells")
     if write:
         from rxaudit.sources.export import export_cleaned
         export_cleaned(rows, new_work_dir(spark, "cleaned"))
+        issues.write.parquet(new_work_dir(spark, "clean-issues"))
     return rows
 
 
@@ -201,23 +202,31 @@ def normalize_plan_query(spark, folder):
                     F.when(is_bin, normalize_bin(F.col("value"))).alias("bin"))
 
 
+def store_load(loaded: tuple, files: DataFrame, out: str) -> DataFrame:
+    """Store loaded rows and the load's issues by run, replacing those of all runs of ``files``; returns the stored rows.
+
+    Issues are unreadable numbers, one for each file and column, and files without a header.
+    """
+    rows, _, _, clean_issues = loaded
+    spark, runs = rows.sparkSession, files.select("run_id")
+    store.write_runs(rows, f"{out}/rows", runs=runs)
+    stored = store.read_runs(spark, f"{out}/rows")
+    kinds = ["run_id", "upload_id", "severity", "type", "message"]
+    no_header = clean_issues.join(files.select("run_id", "upload_id"), "upload_id").select(*kinds)
+    store.write_runs(L.value_issues(stored).select(*kinds).unionByName(no_header), f"{out}/issues", runs=runs)
+    return stored
+
+
 def load_dispensing_query(spark, folder):
     """Load every current pharmacy upload, store by run (replacing), return the stored rows."""
     t = Tables(spark, folder)
-    rows, *_ = L.dispensing_rows(t)
-    rows = rows.drop("_bad")
-    path = new_work_dir(spark, "dispensing")
-    store.write_runs(rows, path, runs=t.upload_files.select("run_id"))
-    return store.read_runs(spark, path).select(*L.DISPENSING_COLUMNS)
+    return store_load(L.dispensing_rows(t), t.upload_files, new_work_dir(spark, "dispensing")).select(*L.DISPENSING_COLUMNS)
 
 
 def load_purchases_query(spark, folder):
+    """Load every current distributor upload, store by run (replacing), return the stored rows."""
     t = Tables(spark, folder)
-    rows, *_ = L.purchase_rows(t)
-    rows = rows.drop("_bad")
-    path = new_work_dir(spark, "purchases")
-    store.write_runs(rows, path, runs=t.upload_files.select("run_id"))
-    return store.read_runs(spark, path).select(*L.PURCHASE_COLUMNS)
+    return store_load(L.purchase_rows(t), t.upload_files, new_work_dir(spark, "purchases")).select(*L.PURCHASE_COLUMNS)
 
 
 def check_pack_size_query(spark, folder):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxaudit.functions.numbers import default_number, digits_only
-from rxaudit.functions.text import strip_ws
+from rxaudit.functions.text import clean_cell, strip_ws
 from rxaudit.operators import sales as S
 from rxaudit.session import cut_lineage, new_work_dir
 from rxaudit.sources import store
@@ -76,19 +76,62 @@ def _accounts(spark, folder) -> DataFrame:
 def load_sales_query(spark, folder):
     """Load every sales workbook, store rows per file (reloads replace), return the account rows."""
     t = Tables(spark, folder)
-    acc = S.account_rows(t.wholesaler_cells, t.pharmacy_roster)
     root = new_work_dir(spark, "sales")
-    store.write_runs(acc.select(*ACCOUNT_OUT), f"{root}/account_sales", key="file_name")
-    vg = S.volume_group_rows(t.wholesaler_cells).drop("received_at")
-    store.write_runs(vg, f"{root}/volume_group_sales", key="file_name")
-    bg = buying_group_sales_query(spark, folder)
-    store.write_runs(bg, f"{root}/group_sales", key="file_name")
+    store_sales(t.wholesaler_cells, t.pharmacy_roster, root)
     accounts = store.read_runs(spark, f"{root}/account_sales", key="file_name").select(*ACCOUNT_OUT)
     store.write_runs(load_log(t.wholesaler_cells.where(F.col("sheet") == S.ACCOUNT_SHEET), accounts, "sales"),
                      f"{root}/log", key="file_name")
     return accounts
 
 
+def store_sales(cells: DataFrame, roster: DataFrame, out: str) -> None:
+    """Store the sales workbooks among the given ones: accounts, volume groups and buying groups with all 25 measures.
+
+    Each offered workbook replaces its earlier rows at every level, even if it now has
+    none. The known volume groups are stored with their latest name and location count.
+    """
+    files = cells.select("file_name").distinct()
+    groups = S.volume_group_rows(cells)
+    levels = {"account_sales": S.account_rows(cells, roster), "volume_group_sales": groups.drop("received_at"),
+              "group_sales": S.transpose_summary(cells).join(S.periods(cells), "file_name", "left")}
+    for name, rows in levels.items():
+        store.write_runs(rows, f"{out}/{name}", runs=files, key="file_name")
+    refreshed = refresh_volume_groups(known_groups(roster), groups).withColumn("source", F.lit("sales"))
+    store.write_runs(refreshed, f"{out}/volume_groups", key="source")
+
+
+STORED_SALES = ("level", "file_name", "row_no", "name", "ship_to_number", "sold_to_number", "volume_group_number",
+                "campus_number", "period_start", "period_end", *S.MEASURE_COLUMNS)
+
+
+def stored_sales(spark: SparkSession, out: str) -> DataFrame:
+    """Every stored sales row of the three levels in one table; columns that a level's sheet lacks are null."""
+    def level(of: str, table: str, **columns) -> DataFrame:
+        none = F.lit(None).cast("long")
+        filled = {c: none for c in ("ship_to_number", "sold_to_number", "volume_group_number", "campus_number")} | columns
+        return store.read_runs(spark, f"{out}/{table}", key="file_name").withColumns(
+            {"level": F.lit(of)} | filled).select(*STORED_SALES)
+
+    def number(name: str):
+        return F.coalesce(S.integer_of(F.col(name)), F.lit(0).cast("long"))
+
+    accounts = level("account", "account_sales", name=F.col("ship_to_name"), campus_number=F.col("campus_number"),
+                     **{c: number(c) for c in ("ship_to_number", "sold_to_number", "volume_group_number")})
+    groups = level("volume_group", "volume_group_sales", name=F.col("volume_group_name"),
+                   volume_group_number=F.col("volume_group_number"))
+    buying = level("buying_group", "group_sales", name=clean_cell(F.col("group_name"), S.NULL_TOKENS),
+                   row_no=F.lit(0).cast("long"))
+    return accounts.unionByName(groups).unionByName(buying)
+
+
+def stored_sales_query(spark, folder):
+    """Load every sales workbook and read all stored figures back."""
+    t = Tables(spark, folder)
+    root = new_work_dir(spark, "sales")
+    store_sales(t.wholesaler_cells, t.pharmacy_roster, root)
+    return stored_sales(spark, root)
+
+
 def load_log(cells: DataFrame, loaded: DataFrame, route: str) -> DataFrame:
     """Per workbook offered to a load: route, status and rows loaded (a file with no rows failed)."""
     files = cells.select("file_name").distinct()
@@ -101,9 +144,9 @@ def load_log(cells: DataFrame, loaded: DataFrame, route: str) -> DataFrame:
 
 def load_rebates_query(spark, folder):
     t = Tables(spark, folder)
-    reb = S.rebate_rows(t.wholesaler_cells, t.pharmacy_roster).select(*REBATE_OUT)
+    offered = S.rebate_files(t.wholesaler_cells).select("file_name")
     root = new_work_dir(spark, "rebates")
-    store.write_runs(reb, f"{root}/rebates", key="file_name")
+    store.write_runs(S.rebate_rows(t.wholesaler_cells, t.pharmacy_roster), f"{root}/rebates", runs=offered, key="file_name")
     rebates = store.read_runs(spark, f"{root}/rebates", key="file_name").select(*REBATE_OUT)
     store.write_runs(load_log(S.rebate_files(t.wholesaler_cells), rebates, "rebates"), f"{root}/log", key="file_name")
     return rebates
@@ -136,10 +179,15 @@ def refresh_volume_groups(groups: DataFrame, vg_rows: DataFrame) -> DataFrame:
                     F.col("_w.locations").cast("long").alias("location_count"))
 
 
+def first_name():
+    """A volume group's name: that of the lowest pharmacy with one."""
+    return F.min_by("volume_group_name", F.when(F.col("volume_group_name").isNotNull(), F.col("pharmacy_id")))
+
+
 def known_groups(roster: DataFrame) -> DataFrame:
     """Distinct roster volume groups, named after their lowest pharmacy's entry."""
     r = roster.where(F.col("volume_group_num").isNotNull())
-    return r.groupBy("volume_group_num").agg(F.min_by("volume_group_name", "pharmacy_id").alias("name"))
+    return r.groupBy("volume_group_num").agg(first_name().alias("name"))
 
 
 def refresh_volume_groups_query(spark, folder):
@@ -187,33 +235,78 @@ def resolve_or_create_query(spark, folder):
     return resolved
 
 
-def load_pharmacies(roster: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Roster → (pharmacy rows with cleaned digits and group keys, new groups)."""
+def load_pharmacies(roster: DataFrame, groups: DataFrame, create: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Roster → (pharmacy rows with cleaned digits and group keys, new groups).
+
+    Every roster row stays. A volume group that isn't among ``groups`` is created or, without
+    ``create``, left unresolved: its pharmacies get no group key.
+    """
     new = roster.where(F.col("volume_group_num").isNotNull()).join(
         groups.select("volume_group_num"), "volume_group_num", "left_anti") \
-        .groupBy("volume_group_num").agg(F.min_by("volume_group_name", "pharmacy_id").alias("name"))
+        .groupBy("volume_group_num").agg(first_name().alias("name")).where(F.lit(create))
     all_groups = groups.select("volume_group_num").unionByName(new.select("volume_group_num"))
     p = roster.join(all_groups.withColumn("volume_group_key", F.col("volume_group_num")), "volume_group_num", "left")
+    zero = F.lit(0).cast("long")
     rows = p.select("pharmacy_id", digits_only(F.col("phone")).alias("phone_digits"),
                     digits_only(F.col("zip")).alias("zip_digits"), F.upper(strip_ws(F.col("state"))).alias("state"),
-                    F.col("volume_group_key").cast("long").alias("volume_group_key"))
+                    F.col("volume_group_key").cast("long").alias("volume_group_key"), "corp_name", "dba", "ship_to_no",
+                    F.coalesce("campus_master", zero).alias("campus_master"),
+                    F.coalesce("volume_group_num", zero).alias("volume_group_num"),
+                    F.coalesce("software", F.lit("")).alias("software"))
     return rows, new
 
 
+def store_roster(roster: DataFrame, out: str, groups: DataFrame | None = None, create: bool = True) -> None:
+    """Store a roster as pharmacies, addresses, contacts and volume groups; loading it again replaces it.
+
+    Pharmacies whose volume group can't be resolved are stored too, and listed in ``issues``.
+    """
+    known = roster.sparkSession.createDataFrame([], "volume_group_num bigint, name string") if groups is None else groups
+    rows, new_groups = load_pharmacies(roster, known, create)
+    issues = rows.where("volume_group_key is null and volume_group_num <> 0").select(
+        "pharmacy_id", F.lit("ER").alias("severity"),
+        F.format_string("unknown volume group %d", "volume_group_num").alias("message"))
+    tables = {
+        "pharmacies": rows,
+        "addresses": roster.join(rows.select("pharmacy_id", F.col("state").alias("_state"), "zip_digits"), "pharmacy_id")
+        .select("pharmacy_id", "address_line1", "city", F.col("_state").alias("state"), F.col("zip_digits").alias("zip")),
+        "contacts": roster.select("pharmacy_id", "contact_first_name", "contact_last_name",
+                                  F.coalesce("contact_email", F.lit("")).alias("contact_email"),
+                                  digits_only(F.col("phone")).alias("phone")),
+        "volume_groups": known.select("volume_group_num", "name").unionByName(new_groups),
+        "issues": issues}
+    whole = roster.sparkSession.createDataFrame([("roster",)], "source string")
+    for name, table in tables.items():
+        store.write_runs(table.withColumn("source", F.lit("roster")), f"{out}/{name}", runs=whole, key="source")
+
+
+STORED_ROSTER = ("pharmacy_id", "corp_name", "dba", "ship_to_no", "campus_master", "volume_group_num", "group_name",
+                 "software", "address_line1", "city", "state", "zip", "phone", "contact_first_name",
+                 "contact_last_name", "contact_email")
+
+
+def stored_roster(spark: SparkSession, out: str) -> DataFrame:
+    """The stored pharmacies with their address, contact and volume group."""
+    p, a, c, g = (store.read_runs(spark, f"{out}/{name}", key="source").drop("source")
+                  for name in ("pharmacies", "addresses", "contacts", "volume_groups"))
+    g = g.select("volume_group_num", F.col("name").alias("group_name"))
+    return (p.drop("state").join(a, "pharmacy_id", "left").join(c, "pharmacy_id", "left")
+            .join(g, "volume_group_num", "left").select(*STORED_ROSTER))
+
+
 def load_pharmacies_query(spark, folder):
     """Load the roster into pharmacies, addresses, contacts and volume groups tables."""
-    t = Tables(spark, folder)
-    r = t.pharmacy_roster
-    empty = spark.createDataFrame([], "volume_group_num bigint")
-    rows, new_groups = load_pharmacies(r, empty)
     root = new_work_dir(spark, "roster")
-    rows.write.parquet(f"{root}/pharmacies")
-    r.select("pharmacy_id", "address_line1", "city", F.upper(strip_ws(F.col("state"))).alias("state"),
-             digits_only(F.col("zip")).alias("zip")).write.parquet(f"{root}/addresses")
-    r.select("pharmacy_id", "contact_first_name", "contact_last_name", "contact_email",
-             digits_only(F.col("phone")).alias("phone")).write.parquet(f"{root}/contacts")
-    new_groups.write.parquet(f"{root}/volume_groups")
-    return spark.read.parquet(f"{root}/pharmacies")
+    store_roster(Tables(spark, folder).pharmacy_roster, root)
+    return store.read_runs(spark, f"{root}/pharmacies", key="source").select(
+        "pharmacy_id", "phone_digits", "zip_digits", "state", "volume_group_key")
+
+
+def stored_roster_query(spark, folder):
+    """Load the roster and read it back whole."""
+    root = new_work_dir(spark, "roster")
+    store_roster(Tables(spark, folder).pharmacy_roster, root)
+    return stored_roster(spark, root)
 
 
 def digits_only_query(spark, folder):
@@ -229,3 +322,69 @@ def campus_period_sales_query(spark, folder):
     return acc.groupBy("campus_number", "period_start").agg(
         F.count(F.lit(1)).alias("accounts"), F.sum("total_sales").alias("total_sales"),
         F.sum("rx_sales").alias("rx_sales"))
+
+
+def month_of(day):
+    return F.trunc(day, "month")
+
+
+def monthly_group_sales(groups: DataFrame) -> DataFrame:
+    """Per volume group and month: its last running total, and the change from the month before.
+
+    ``groups`` are volume-group rows. Among rows of equal ``period_end`` the one received
+    last counts, then the largest file name and row.
+    """
+    keys = ["volume_group_number", "month"]
+    last = groups.where("period_end is not null").groupBy("volume_group_number", month_of("period_end").alias("month")).agg(
+        F.max(F.struct("period_end", "received_at", "file_name", "row_no", "total_sales", "rx_sales")).alias("last"))
+    months = last.select(*keys, F.col("last.period_end").alias("as_of"), "last.total_sales", "last.rx_sales")
+    before = months.select("volume_group_number", F.add_months("month", 1).alias("month"), F.col("total_sales").alias("before"))
+    return months.join(before, keys, "left").select(
+        *keys, "as_of", "total_sales", "rx_sales", (F.col("total_sales") - F.col("before")).alias("change"))
+
+
+def monthly_group_sales_query(spark, folder):
+    """Each volume group's final sales per calendar month."""
+    return monthly_group_sales(S.volume_group_rows(_cells(spark, folder)))
+
+
+def campus_rebates(rebates: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per campus and month of the workbook's name: customers, net sales, rebates and fees."""
+    named = F.regexp_extract("file_name", rf"^{S.REBATE_PREFIX}(\d{{4}}-\d{{2}})", 1)
+    month = F.try_to_date(F.concat(named, F.lit("-01")), "yyyy-MM-dd")
+    sums = {"net_sales": "net_sales", "payment_terms_rebate": "payment_terms_rebate", "monthly_source": "monthly_source",
+            "admin_fee": "fee_amount", "total_brand": "total_brand"}
+    totals = rebates.groupBy("campus_number", month.alias("month")).agg(
+        F.count_distinct("customer_number").alias("customers"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(name) for name, c in sums.items()])
+    return totals.join(S.campus_links(roster), "campus_number", "left").select(
+        "campus_number", "month", "pharmacy_id", "customers", *sums)
+
+
+def campus_rebates_query(spark, folder):
+    """What each campus earned in rebates and fees per month."""
+    t = Tables(spark, folder)
+    return campus_rebates(S.rebate_rows(t.wholesaler_cells, t.pharmacy_roster), t.pharmacy_roster)
+
+
+def sales_against_rebates(accounts: DataFrame, rebates: DataFrame) -> DataFrame:
+    """Per campus and month: sales in the latest workbook that names the campus, and those its rebates rest on.
+
+    ``accounts`` are account rows with ``received_at``, ``rebates`` rows of :func:`campus_rebates`.
+    """
+    keys = ["campus_number", "month"]
+    workbooks = accounts.where("period_end is not null and campus_number <> 0").groupBy(
+        "campus_number", month_of("period_end").alias("month"), "period_end", "file_name").agg(
+        F.max("received_at").alias("received_at"), F.sum("total_sales").alias("total_sales"))
+    last = workbooks.groupBy(*keys).agg(F.max(F.struct("period_end", "received_at", "file_name", "total_sales")).alias("last"))
+    reported = last.select(*keys, F.col("last.period_end").alias("as_of"), F.col("last.total_sales").alias("reported_sales"))
+    paid = rebates.where("month is not null and campus_number <> 0").select(*keys, F.col("net_sales").alias("rebate_sales"))
+    return reported.join(paid, keys, "full").select(
+        *keys, "as_of", "reported_sales", "rebate_sales", (F.col("rebate_sales") - F.col("reported_sales")).alias("difference"))
+
+
+def sales_against_rebates_query(spark, folder):
+    """Check the net sales behind each campus's rebates against its reported sales."""
+    t = Tables(spark, folder)
+    received = t.wholesaler_cells.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+    return sales_against_rebates(_accounts(spark, folder).join(received, "file_name"), campus_rebates_query(spark, folder))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxaudit.operators import sales as S
+from rxaudit.plans.workbooks import store_sales
 from rxaudit.sources import store
 
 LOG_COLUMNS = ("file_name", "route", "status", "rows_loaded")
@@ -28,9 +29,7 @@ def load_workbooks(cells: DataFrame, roster: DataFrame, out: str) -> DataFrame:
         .withColumn("_sales", F.lit(True))
     acc = S.account_rows(cells, roster)
     reb = S.rebate_rows(cells, roster)
-    store.write_runs(acc, os.path.join(out, "account_sales"), runs=files, key="file_name")
-    store.write_runs(S.volume_group_rows(cells).drop("received_at"), os.path.join(out, "volume_group_sales"),
-                     runs=files, key="file_name")
+    store_sales(cells, roster, out)
     store.write_runs(reb, os.path.join(out, "rebates"), runs=files, key="file_name")
     n_acc = acc.groupBy("file_name").agg(F.count(F.lit(1)).alias("_acc"))
     n_reb = reb.groupBy("file_name").agg(F.count(F.lit(1)).alias("_reb"))

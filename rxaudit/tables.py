@@ -16,11 +16,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to every table of one folder: ``Tables(spark, path).fills``."""
+    """Lazy access to every table of one folder: ``Tables(spark, path).fills``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Tables given by name stand in for the folder's own.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
         self.spark = spark
         self.folder = folder
+        self.__dict__.update(given)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
