@@ -83,5 +83,6 @@ def without_boilerplate(documents: DataFrame, id_col: str = "doc_id", text_col:
 
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_places", i)), "\n")
     text = F.when(F.col("_places").isNull(), F.col(text_col)).otherwise(kept)
-    return (documents.withColumn("_row", row).join(dropped, "_row", "left")
+    # What is dropped grows with the documents, so that it is never sent whole to all tasks.
+    return (documents.withColumn("_row", row).join(dropped.hint("merge"), "_row", "left")
             .withColumn(text_col, text).select(*documents.columns))

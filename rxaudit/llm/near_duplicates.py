@@ -214,8 +214,9 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
         likely = stored(likely.select("hub", "item"), "likely")
         asked = likely.select(F.explode(F.array("hub", "item")).alias("item")).distinct()
         asked = stored(known.select("item", "text_key", "id").join(asked, "item", "left_semi"), "asked")
-        needed = stored(texts.withColumn("id", F.coalesce("id", F.lit(0))).join(asked, ["text_key", "id"])
-                        .select("item", "text"), "texts")
+        # What texts are joined with grows with the documents, so that it is never sent whole to all tasks.
+        needed = stored(texts.withColumn("id", F.coalesce("id", F.lit(0))).join(asked.hint("merge"), ["text_key", "id"])
+                        .select("item", "text"), "texts").hint("merge")
         return beside(likely, needed).select("hub", "item", "hub_text", "item_text").mapInArrow(
             _compare(width, percent), "hub long, item long").distinct()
 

@@ -173,7 +173,8 @@ def encode(spark: SparkSession, text: Column | str, vocabulary: Vocabulary, drop
 
     def work(batches):
         encoder = Encoder(shared.value, dropout)
-        for texts, copies in batches:
+        # Slices keep the ids of only a few texts in memory at once.
+        for texts, copies in ((x.slice(i, 1024) for x in batch) for batch in batches for i in range(0, len(batch[0]), 1024)):
             ids, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
             units: list[str] = []
             salts, ends = [np.empty(0, np.uint64)], [0]
