@@ -73,7 +73,7 @@ def without_boilerplate(documents: DataFrame, id_col: str = "doc_id", text_col:
     row = F.xxhash64(F.col(id_col).cast("string"), F.col(text_col))
     rows = (documents.select(row.alias("row"), F.xxhash64(text_col).alias("copy"), F.regexp_replace(text_col, FIELD, "<*>").alias("text"))
             .filter("text is not null").withColumn("length", F.length("text")))
-    lines = _lines(rows, depth)
+    lines = stored(_lines(rows, depth), "all-lines")
     leaves = stored(_recurring(lines, "leaf", min_documents), "leaves")
     lines = stored(lines.join(leaves, "leaf", "left_semi").withColumn("line", F.xxhash64("tokens")), "lines")
     follows = lines.select("row", "copy", "length", "place", "letters", "line").join(
