@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxaudit.llm.linking import stored
+from rxaudit.llm.linking import stored, stored_for
 
 #: A token with a digit. It begins after a space, and no part of it is read twice.
 FIELD = r"(?<![^ \t\r\f\n])[^ \t\r\f\n0-9]*+[0-9][^ \t\r\f\n]*+"
@@ -73,9 +73,12 @@ def without_boilerplate(documents: DataFrame, id_col: str = "doc_id", text_col:
     row = F.xxhash64(F.col(id_col).cast("string"), F.col(text_col))
     rows = (documents.select(row.alias("row"), F.xxhash64(text_col).alias("copy"), F.regexp_replace(text_col, FIELD, "<*>").alias("text"))
             .filter("text is not null").withColumn("length", F.length("text")))
-    lines = stored(_lines(rows, depth), "all-lines")
-    leaves = stored(_recurring(lines, "leaf", min_documents), "leaves")
-    lines = stored(lines.join(leaves, "leaf", "left_semi").withColumn("line", F.xxhash64("tokens")), "lines")
+
+    def in_common_leaves(lines: DataFrame) -> DataFrame:
+        leaves = stored(_recurring(lines, "leaf", min_documents), "leaves")
+        return stored(lines.join(leaves, "leaf", "left_semi").withColumn("line", F.xxhash64("tokens")), "lines")
+
+    lines = stored_for(_lines(rows, depth), "all-lines", in_common_leaves)
     follows = lines.select("row", "copy", "length", "place", "letters", "line").join(
         stored(_templates(lines, min_documents, agreement), "templates"), "line")
     dropped = stored(_boilerplate(follows, min_documents, copied).groupBy("row")

@@ -26,6 +26,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_for(df: DataFrame, name: str, use: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``use(df)`` with ``df`` in the shared folder only meanwhile; ``use`` must return rows that are stored themselves."""
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    result = use(spark.read.schema(df.schema).parquet(path))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
+
+
 def _digest(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
