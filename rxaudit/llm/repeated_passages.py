@@ -5,6 +5,8 @@ the hash of the next words is the smallest nearby, so a passage repeated anywher
 into the same paragraphs. Paragraphs are compared by MinHash: as many bands as the wanted
 recall needs. Those that collide are verified by the exact Jaccard similarity of their
 shingles and grouped; the first document with a group keeps it, the others can drop it.
+Paragraphs that follow each other make up a passage, whose ends are then moved word by
+word to where it really differs from the document that keeps it.
 """
 
 from __future__ import annotations
@@ -85,27 +87,106 @@ def _bands(cutter: Cutter, bands: int):
     return work
 
 
-def _places(cutter: Cutter, with_shingles: bool):
-    """Every paragraph of every document: its name and where it starts, or its name and its shingles."""
+def _places(cutter: Cutter):
+    """Every paragraph of every document: its name and where it starts."""
 
     def work(batches):
         for batch in batches:
             cuts = [cutter.cut(text.as_py()) for text in batch.column("text")]
             names = np.concatenate([np.empty(0, np.int64), *(c[1] for c in cuts)])
-            if with_shingles:
-                rows = np.concatenate([np.empty((0, cutter.shingles), np.uint64), *(c[2] for c in cuts)])
-                ends = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * cutter.shingles)
-                yield pa.record_batch({"item": pa.array(names),
-                                       "shingles": pa.ListArray.from_arrays(ends, pa.array(rows.ravel().view(np.int64)))})
-                continue
             row = np.repeat(np.arange(len(cuts)), [len(c[0]) for c in cuts])
-            starts = np.concatenate([np.empty(0, np.int64), *(c[0] for c in cuts)]).astype(np.int32)
+            starts = np.concatenate([np.empty(0, np.int64), *(c[0] for c in cuts)])
             yield pa.record_batch({c: batch.column(c).take(pa.array(row)) for c in ("doc", "text_key")}
                                   | {"start": pa.array(starts), "item": pa.array(names)})
 
     return work
 
 
+def _shingles(cutter: Cutter):
+    """The shingles of the wanted paragraphs of each text, by their names."""
+
+    def work(batches):
+        for batch in batches:
+            names, rows = [np.empty(0, np.int64)], [np.empty((0, cutter.shingles), np.uint64)]
+            for text, wanted in zip(batch.column("text"), batch.column("wanted")):
+                _, found, shingles = cutter.cut(text.as_py())
+                asked = np.isin(found, wanted.values.to_numpy())
+                names.append(found[asked])
+                rows.append(shingles[asked])
+            yield pa.record_batch({"item": pa.array(np.concatenate(names)), "shingles": _lists(rows)})
+
+    return work
+
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of equally long rows as one column of lists."""
+    values = np.concatenate(rows)
+    ends = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel().view(np.int64)))
+
+
+def _surroundings(cutter: Cutter, reach: int):
+    """The words of wanted paragraphs with up to ``reach`` words on either side, as 32-bit hashes."""
+
+    def work(batches):
+        for batch in batches:
+            out = []
+            for key, text, wanted in zip(batch.column("text_key").to_pylist(), batch.column("text"), batch.column("wanted")):
+                words = (word_hashes(text.as_py()) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                out += [(key, at, min(at, reach), words[max(0, at - reach):at + cutter.words + reach])
+                        for at in wanted.values.to_pylist()]
+            keys, starts, before, words = zip(*out) if out else ((),) * 4
+            yield pa.record_batch({"text_key": pa.array(keys, pa.int64()), "start": pa.array(starts, pa.int64()),
+                                   "before": pa.array(before, pa.int32()), "words": pa.array(words, pa.list_(pa.int32()))})
+
+    return work
+
+
+def equal_words(one: np.ndarray, other: np.ndarray, width: int) -> int:
+    """How many words two texts share from their starts; a changed word counts if ``width`` equal ones follow it."""
+    n = min(len(one), len(other))
+    changed = np.append(np.flatnonzero(one[:n] != other[:n]), n)
+    bridged = np.diff(changed) > width
+    return int(changed[len(bridged) if bridged.all() else bridged.argmin()])
+
+
+def passage_start(one: np.ndarray, at: int, other: np.ndarray, other_at: int, words: int, width: int) -> int:
+    """Where a shared passage starts in ``one``, counted from ``at``, where a paragraph similar to one of ``other`` starts.
+
+    The first shingle that both paragraphs hold is followed back as far as the words are equal.
+    """
+    mine, theirs = (shingle_hashes(x[i:i + words].astype(np.uint64), width) for x, i in ((one, at), (other, other_at)))
+    common = np.isin(mine, theirs)
+    if not common.any():
+        return 0
+    first = int(common.argmax())
+    a, b = at + first, other_at + int((theirs == mine[first]).argmax())
+    return first - equal_words(one[:a][::-1], other[:b][::-1], width)
+
+
+def _ends(cutter: Cutter):
+    """How far each end of a passage lies from that of its outermost paragraph, outwards below zero."""
+
+    def work(batches):
+        for batch in batches:
+            moves = []
+            columns = (batch.column(c) for c in ("words", "other_words"))
+            for last, at, other_at, *words in zip(*(batch.column(c).to_pylist() for c in ("is_last", "before", "other_before")), *columns):
+                one, other = (w.values.to_numpy() for w in words)
+                if last:
+                    # The end of a text is the start of the reversed text.
+                    at, other_at = len(one) - at - cutter.words, len(other) - other_at - cutter.words
+                    one, other = one[::-1], other[::-1]
+                moves.append(passage_start(one, at, other, other_at, cutter.words, cutter.width))
+            yield pa.record_batch({c: batch.column(c) for c in _EDGE} | {"move": pa.array(moves, pa.int64())})
+
+    return work
+
+
+#: An end of a passage: the outermost paragraph, the one it is compared with, and which end it is.
+_EDGE = ["text_key", "start", "other_key", "other_start", "is_last"]
+
+
 def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shortest: int = 50,
                       percent: int = 75, width: int = 5, recall: float = 0.98) -> DataFrame:
     """One row for each passage of a document that another document has too.
@@ -113,9 +194,10 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     ``first_word`` and ``last_word`` count the words of the text from 0. ``kept_in`` is
     the smallest id among the documents with the same passage, and ``removed`` tells
     whether the passage is to go from this one. Every passage of ``shortest`` words that
-    occurs unchanged in two documents is found, and similar ones with the chance ``recall``
-    for each paragraph. Passages repeated only within one document don't count, nor do
-    texts of fewer words than a paragraph. Null ids and texts take no part; rows that
+    occurs unchanged in two documents is found, from its first to its last word, and similar
+    ones with the chance ``recall`` for each paragraph. Shorter passages aren't removed, nor
+    those repeated only within one document. Documents that keep passages for others are
+    listed with all they share, as far as the document with the largest id has it too. Null ids and texts take no part; rows that
     repeat an id count as one document. Other columns are ignored.
     """
     ship_package(documents.sparkSession, "rxaudit")
@@ -127,16 +209,21 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
                                                      "bucket long, item long, doc long, size long, bits long")
     spread = [(F.min(c).over(bucket) != F.max(c).over(bucket)).alias(f"{c}s") for c in ("item", "doc")]
     entries = stored(entries.select("*", *spread).filter("items and docs").select("bucket", "item", "size", "bits").distinct(), "entries")
-    places = stored(texts.mapInArrow(_places(cutter, False), "doc long, text_key long, start int, item long"), "places")
+    places = stored(texts.mapInArrow(_places(cutter), "doc long, text_key long, start long, item long"), "places")
     homes = stored(places.join(entries.select("item").distinct(), "item", "left_semi")
                    .groupBy("item").agg(F.min("text_key").alias("text_key")), "homes")
+    owners = stored(places.groupBy("text_key").agg(F.min("doc").alias("doc")), "owners")
+
+    def read(wanted: DataFrame, column: str) -> DataFrame:
+        """One copy of each text of which something is wanted, with the array of what is."""
+        wanted = wanted.groupBy("text_key").agg(F.collect_set(column).alias("wanted")).join(owners, "text_key")
+        # What texts are joined with grows with the documents, so that it is never sent whole to all tasks.
+        return texts.join(wanted.hint("merge"), ["text_key", "doc"]).select("text_key", "text", "wanted")
 
     def alike(pairs: DataFrame) -> DataFrame:
-        asked = stored(pairs.select(F.explode(F.array("hub", "item")).alias("item")).distinct(), "asked")
-        keys = stored(homes.join(asked, "item", "left_semi").select("text_key").distinct(), "keys")
-        known = (texts.select("text_key", "text").join(keys, "text_key", "left_semi").select("text")
-                 .mapInArrow(_places(cutter, True), "item long, shingles array<long>"))
-        known = stored(known.join(asked, "item", "left_semi"), "shingles").dropDuplicates(["item"])
+        asked = pairs.select(F.explode(F.array("hub", "item")).alias("item")).distinct()
+        known = stored(read(homes.join(asked, "item"), "item")
+                       .mapInArrow(_shingles(cutter), "item long, shingles array<long>"), "shingles").dropDuplicates(["item"])
         both = (pairs.join(known.select("item", F.col("shingles").alias("one")), "item")
                 .join(known.select(F.col("item").alias("hub"), F.col("shingles").alias("other")), "hub"))
         shared, total = F.size(F.array_intersect("one", "other")), F.size(F.array_union("one", "other"))
@@ -148,16 +235,39 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
         return (100 + percent) * F.bit_count(bits.bitwiseXOR(other_bits)) <= (100 - percent) * (one + other)
 
     groups = link_buckets(entries, comparable, alike)
-    group = Window.partitionBy("group")
-    shared = (places.join(groups, "item", "left").withColumn("group", F.coalesce("component", "item"))
-              .withColumn("kept_in", F.min("doc").over(group)).withColumn("last_doc", F.max("doc").over(group))
-              .filter("kept_in <> last_doc").withColumn("removed", F.col("doc") != F.col("kept_in")))
+    found = places.join(groups, "item", "left").select("doc", "text_key", "start", F.coalesce("component", "item").alias("group"))
+    holders = found.groupBy("group").agg(F.min("doc").alias("kept_in"), F.max("doc").alias("last_doc")).filter("kept_in <> last_doc")
+    shared = stored(found.join(holders, "group").withColumn("removed", F.col("doc") != F.col("kept_in")), "shared")
+
+    # Paragraphs that touch are one passage.
     text = Window.partitionBy("doc", "text_key", "removed").orderBy("start")
     before = F.max("start").over(text.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("start") > before + cutter.words, F.lit(True)).cast("int")
-    return (shared.select("doc", "text_key", "removed", "start", "kept_in").distinct()
-            .withColumn("apart", apart).withColumn("run", F.sum("apart").over(text))
-            .groupBy("doc", "text_key", "removed", "run")
-            .agg(F.min("start").alias("first_word"), (F.max("start") + cutter.words - 1).alias("last_word"),
-                 F.min("kept_in").alias("kept_in"))
-            .select(F.col("doc").alias(id_col), "first_word", "last_word", "kept_in", "removed"))
+    edge = F.struct("start", "group", F.when(F.col("removed"), F.col("kept_in")).otherwise(F.col("last_doc")).alias("other"))
+    passages = (shared.withColumn("apart", apart).withColumn("run", F.sum("apart").over(text))
+                .groupBy("doc", "text_key", "removed", "run")
+                .agg(F.min(edge).alias("first"), F.max(edge).alias("last"), F.min("kept_in").alias("kept_in")))
+
+    # Its first and last paragraph are compared with those of the document that keeps it, or of another one.
+    there = (shared.filter("doc = kept_in or doc = last_doc").groupBy("group", F.col("doc").alias("other"))
+             .agg(F.min(F.struct(F.col("text_key").alias("other_key"), F.col("start").alias("other_start"))).alias("there")))
+    edges = (passages.select("doc", "text_key", "removed", "run", "kept_in",
+                             F.explode(F.array(F.struct("first.*", F.lit(False).alias("is_last")),
+                                               F.struct("last.*", F.lit(True).alias("is_last")))).alias("edge"))
+             .select("*", "edge.*").drop("edge").join(there, ["group", "other"]).select("*", "there.*").drop("there"))
+    edges = stored(edges, "edges")
+    compared = stored(edges.select(*_EDGE).distinct(), "compared")
+    wanted = compared.select("text_key", "start").union(compared.select("other_key", "other_start")).distinct()
+    around = stored(read(wanted, "start").mapInArrow(_surroundings(cutter, shortest), "text_key long, start long, before int, words array<int>")
+                    .dropDuplicates(["text_key", "start"]), "surroundings")
+    moves = (compared.join(around, ["text_key", "start"])
+             .join(around.select(*(F.col(c).alias(f"other_{c.removeprefix('text_')}") for c in around.columns)), ["other_key", "other_start"])
+             .mapInArrow(_ends(cutter), "text_key long, start long, other_key long, other_start long, is_last boolean, move long"))
+    first, last = F.col("start") + F.col("move"), F.col("start") + cutter.words - 1 - F.col("move")
+    ended = (edges.join(moves, _EDGE).groupBy("doc", "text_key", "removed", "run")
+             .agg(F.min(F.when(~F.col("is_last"), first)).alias("first_word"), F.max(F.when(F.col("is_last"), last)).alias("last_word"),
+                  F.min("kept_in").alias("kept_in")))
+    ended = stored(ended.select("doc", "first_word", "last_word", "kept_in", "removed"), "ended")
+    removed = ended.filter(F.col("removed") & (F.col("last_word") - F.col("first_word") + 1 >= shortest))
+    keepers = removed.select(F.col("kept_in").alias("doc")).distinct()
+    return removed.union(ended.filter("not removed").join(keepers, "doc", "left_semi")).withColumnRenamed("doc", id_col)

@@ -8,7 +8,7 @@ import pytest
 
 from rxaudit.llm.linking import components
 from rxaudit.llm.near_duplicates import similar_documents
-from rxaudit.llm.repeated_passages import bands_for, repeated_passages
+from rxaudit.llm.repeated_passages import bands_for, equal_words, repeated_passages
 from rxaudit.llm.shingles import word_hashes
 
 SCHEMA = "doc_id long, text string, component_id string, n_shingles string"
@@ -80,8 +80,31 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
     assert {r.doc_id for r in got} == {1, 3, 5, 7, 9, 11}
     assert all(r.kept_in == 1 and r.removed == (r.doc_id != 1) for r in got)
     for r in got:
-        # Similar paragraphs may reach a few words beyond the passage.
-        assert len(set(rows[r.doc_id][1].split()[r.first_word:r.last_word + 1]) - set(passage)) <= 8
+        assert rows[r.doc_id][1].split()[r.first_word:r.last_word + 1] == passage
+
+
+def test_shared_passages_end_where_the_texts_differ(spark):
+    """Texts made up for the test: passages with a changed word, too short ones, copies, and repeated ids."""
+    rng = random.Random(3)
+    long, short, whole = words(rng, 90), words(rng, 45), words(rng, 70)
+    changed = long[:40] + ["changed"] + long[41:]
+    own = [[f"own{i}_{k}" for k in range(60)] for i in range(8)]
+    texts = [own[0] + long + own[0], own[1][:7] + changed, short + own[2], own[3] + short, whole, whole, whole, own[7] + whole[5:65]]
+    rows = [(i, " ".join(t), "", "") for i, t in enumerate(texts)]
+    got = repeated_passages(spark.createDataFrame(rows + rows[:2], SCHEMA))
+    got = got.collect()
+    assert sorted((r.doc_id, r.first_word, r.last_word, r.kept_in) for r in got if r.removed) == [
+        (1, 7, 96, 0), (5, 0, 69, 4), (6, 0, 69, 4), (7, 60, 119, 4)]
+    assert {r.doc_id for r in got if not r.removed} == {0, 4}
+
+
+def test_equal_words_pass_over_single_changes():
+    text = np.arange(40)
+    other = text.copy()
+    other[[10, 20, 22]] = -1
+    assert equal_words(text, other, 5) == 20
+    assert equal_words(text, text[:7], 5) == 7
+    assert equal_words(text, text + 1, 5) == 0
 
 
 def test_more_recall_needs_more_bands():
