@@ -191,14 +191,16 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
                       percent: int = 75, width: int = 5, recall: float = 0.98) -> DataFrame:
     """One row for each passage of a document that another document has too.
 
-    ``first_word`` and ``last_word`` count the words of the text from 0. ``kept_in`` is
-    the smallest id among the documents with the same passage, and ``removed`` tells
-    whether the passage is to go from this one. Every passage of ``shortest`` words that
-    occurs unchanged in two documents is found, from its first to its last word, and similar
-    ones with the chance ``recall`` for each paragraph. Shorter passages aren't removed, nor
-    those repeated only within one document. Documents that keep passages for others are
-    listed with all they share, as far as the document with the largest id has it too. Null ids and texts take no part; rows that
-    repeat an id count as one document. Other columns are ignored.
+    ``first_word`` and ``last_word`` count the words of the text from 0, ``removed`` tells
+    whether the passage is to go from this document, and ``kept_in`` is the smallest id
+    among the documents that keep it; parts of a long passage may be kept in others.
+    Every passage of ``shortest`` words that occurs unchanged in two documents is found,
+    and similar ones with the chance ``recall`` for each paragraph. Passages that only two
+    documents share must have ``shortest`` words; where more do, shorter ones may be listed.
+    Documents that keep passages for others are listed with all they share, as far as the
+    document with the largest id has it too. Repeats within one document don't count. Null
+    ids and texts take no part; rows that repeat an id count as one document. Other columns
+    are ignored.
     """
     ship_package(documents.sparkSession, "rxaudit")
     cutter = Cutter(shortest, width)
@@ -251,6 +253,10 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     # Its first and last paragraph are compared with those of the document that keeps it, or of another one.
     there = (shared.filter("doc = kept_in or doc = last_doc").groupBy("group", F.col("doc").alias("other"))
              .agg(F.min(F.struct(F.col("text_key").alias("other_key"), F.col("start").alias("other_start"))).alias("there")))
+    # Where more than two documents have it, a third may share more of it than these two.
+    crowded = (shared.filter("doc <> kept_in and doc <> last_doc").select("group").distinct()
+               .withColumn("crowded", F.lit(True)))
+    there = there.join(crowded, "group", "left")
     edges = (passages.select("doc", "text_key", "removed", "run", "kept_in",
                              F.explode(F.array(F.struct("first.*", F.lit(False).alias("is_last")),
                                                F.struct("last.*", F.lit(True).alias("is_last")))).alias("edge"))
@@ -266,8 +272,10 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     first, last = F.col("start") + F.col("move"), F.col("start") + cutter.words - 1 - F.col("move")
     ended = (edges.join(moves, _EDGE).groupBy("doc", "text_key", "removed", "run")
              .agg(F.min(F.when(~F.col("is_last"), first)).alias("first_word"), F.max(F.when(F.col("is_last"), last)).alias("last_word"),
-                  F.min("kept_in").alias("kept_in")))
-    ended = stored(ended.select("doc", "first_word", "last_word", "kept_in", "removed"), "ended")
-    removed = ended.filter(F.col("removed") & (F.col("last_word") - F.col("first_word") + 1 >= shortest))
+                  F.min("kept_in").alias("kept_in"), F.max("crowded").alias("crowded")))
+    long_enough = (F.col("last_word") - F.col("first_word") + 1 >= shortest) | F.coalesce("crowded", F.lit(False))
+    ended = stored(ended.select("doc", "first_word", "last_word", "kept_in", "removed", long_enough.alias("counts")), "ended")
+    removed = ended.filter("removed and counts")
     keepers = removed.select(F.col("kept_in").alias("doc")).distinct()
-    return removed.union(ended.filter("not removed").join(keepers, "doc", "left_semi")).withColumnRenamed("doc", id_col)
+    return (removed.union(ended.filter("not removed").join(keepers, "doc", "left_semi"))
+            .drop("counts").withColumnRenamed("doc", id_col))

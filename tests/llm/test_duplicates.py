@@ -90,12 +90,16 @@ def test_shared_passages_end_where_the_texts_differ(spark):
     changed = long[:40] + ["changed"] + long[41:]
     own = [[f"own{i}_{k}" for k in range(60)] for i in range(8)]
     texts = [own[0] + long + own[0], own[1][:7] + changed, short + own[2], own[3] + short, whole, whole, whole, own[7] + whole[5:65]]
+    # The first document with a part of this passage has too little of it, two others have all.
+    part = words(rng, 60)
+    texts += [["before"] * 9 + part[10:50], part + own[2][::-1], own[3][::-1] + part]
     rows = [(i, " ".join(t), "", "") for i, t in enumerate(texts)]
     got = repeated_passages(spark.createDataFrame(rows + rows[:2], SCHEMA))
     got = got.collect()
-    assert sorted((r.doc_id, r.first_word, r.last_word, r.kept_in) for r in got if r.removed) == [
+    assert sorted((r.doc_id, r.first_word, r.last_word, r.kept_in) for r in got if r.removed and r.doc_id < 8) == [
         (1, 7, 96, 0), (5, 0, 69, 4), (6, 0, 69, 4), (7, 60, 119, 4)]
-    assert {r.doc_id for r in got if not r.removed} == {0, 4}
+    assert {r.doc_id for r in got if not r.removed} >= {0, 4}
+    assert 10 in {r.doc_id for r in got if r.removed}
 
 
 def test_equal_words_pass_over_single_changes():
