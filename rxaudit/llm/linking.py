@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from rxaudit.session import new_work_dir
 
+FILTER_BITS = 26
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: a short lineage and known sizes."""
@@ -26,8 +28,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stored_for(df: DataFrame, name: str, use: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``use(df)`` with ``df`` in the shared folder only meanwhile; ``use`` must return rows that are stored themselves."""
+def stored_for[T](df: DataFrame, name: str, use: Callable[[DataFrame], T]) -> T:
+    """``use(df)`` with ``df`` in the shared folder only meanwhile; the tables ``use`` returns must be stored themselves."""
     spark, path = df.sparkSession, new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     result = use(spark.read.schema(df.schema).parquet(path))
@@ -36,6 +38,23 @@ def stored_for(df: DataFrame, name: str, use: Callable[[DataFrame], DataFrame])
     return result
 
 
+def near_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without nearly all of those whose ``key``, a 64-bit hash, isn't in ``wanted``.
+
+    This spares a following join on the key the shuffle of rows it would drop. Every wanted
+    key sets one of 2**FILTER_BITS bits, and only the bits are broadcast: 64 in a row, so a
+    million rows at most. With more than about a tenth as many wanted keys as bits, more
+    other rows pass, but a row with a wanted key always does.
+    """
+    def place(column: str) -> tuple:
+        slot = F.col(column).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+        return F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
+
+    word, bit = place(key)
+    bits = wanted.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return rows.join(F.broadcast(bits), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def _digest(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 

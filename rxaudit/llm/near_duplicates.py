@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxaudit.llm.linking import link_buckets, stored
+from rxaudit.llm.linking import link_buckets, near_keys, stored, stored_for
 from rxaudit.llm.shingles import mix, shingle_hashes, word_hashes
 from rxaudit.session import ship_package
 
@@ -164,6 +164,21 @@ def _compare(width: int, percent: int):
     return compare
 
 
+def _meeting_sets(described: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The prefix tokens that several sets share, one text for each such set, and the set of every document."""
+    entries = described.select(F.posexplode("prefix").alias("place", "bucket"), F.col("set_id").alias("item"),
+                               F.col("n_shingles").alias("size"))
+    bucket = Window.partitionBy("bucket")
+    entries = stored(entries.withColumn("lo", F.min("item").over(bucket)).withColumn("hi", F.max("item").over(bucket))
+                     .filter("lo <> hi").select("bucket", "item", "size", "place").distinct(), "entries")
+    items = entries.select(F.col("item").alias("set_id")).distinct()
+    known = stored(described.filter("size(bitmap) > 0").join(items, "set_id", "left_semi")
+                   .groupBy(F.col("set_id").alias("item"), F.col("n_shingles").alias("size"))
+                   .agg(F.min(F.struct("text_key", F.coalesce("id", F.lit(0)).alias("id"), "bitmap", "marks")).alias("x"))
+                   .select("item", "size", "x.*"), "items")
+    return entries, known, stored(described.select("id", "n_shingles", "set_id"), "rows")
+
+
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75,
                       width: int = 5, orders: int = 3) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
@@ -180,22 +195,10 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key"),
                              F.col(text_col).cast("binary").alias("text"))
     rarity = spark.sparkContext.broadcast(token_rarity(texts.select("text"), width))
-    described = stored(texts.mapInArrow(
+    described = texts.mapInArrow(
         _describe(rarity, width, percent, orders), "id long, text_key long, n_shingles long, set_id long, "
-                                                   "bitmap array<long>, marks array<long>, prefix array<long>"), "sets")
-
-    entries = described.select(F.posexplode("prefix").alias("place", "bucket"), F.col("set_id").alias("item"),
-                               F.col("n_shingles").alias("size"))
-    bucket = Window.partitionBy("bucket")
-    entries = stored(entries.withColumn("lo", F.min("item").over(bucket)).withColumn("hi", F.max("item").over(bucket))
-                     .filter("lo <> hi").select("bucket", "item", "size", "place").distinct(), "entries")
-
-    # One text stands for each set that meets another one.
-    items = entries.select(F.col("item").alias("set_id")).distinct()
-    known = stored(described.filter("size(bitmap) > 0").join(items, "set_id", "left_semi")
-                   .groupBy(F.col("set_id").alias("item"), F.col("n_shingles").alias("size"))
-                   .agg(F.min(F.struct("text_key", F.coalesce("id", F.lit(0)).alias("id"), "bitmap", "marks")).alias("x"))
-                   .select("item", "size", "x.*"), "items")
+                                                   "bitmap array<long>, marks array<long>, prefix array<long>")
+    entries, known, rows = stored_for(described, "sets", _meeting_sets)
 
     def beside(pairs: DataFrame, facts: DataFrame) -> DataFrame:
         """The facts of both items of each pair."""
@@ -215,10 +218,11 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
         asked = likely.select(F.explode(F.array("hub", "item")).alias("item")).distinct()
         asked = stored(known.select("item", "text_key", "id").join(asked, "item", "left_semi"), "asked")
         # What texts are joined with grows with the documents, so that it is never sent whole to all tasks.
-        needed = stored(texts.withColumn("id", F.coalesce("id", F.lit(0))).join(asked.hint("merge"), ["text_key", "id"])
-                        .select("item", "text"), "texts")
-        return beside(likely, needed).select("hub", "item", "hub_text", "item_text").mapInArrow(
-            _compare(width, percent), "hub long, item long").distinct()
+        needed = (near_keys(texts, asked, "text_key").withColumn("id", F.coalesce("id", F.lit(0)))
+                  .join(asked.hint("merge"), ["text_key", "id"]).select("item", "text"))
+        return stored_for(needed, "texts", lambda needed: stored(
+            beside(likely, needed).select("hub", "item", "hub_text", "item_text")
+            .mapInArrow(_compare(width, percent), "hub long, item long").distinct(), "similar"))
 
     def comparable(fact):
         """Whether a common token at these places leaves enough tokens after it, in both sets."""
@@ -227,8 +231,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
         return (place <= size - needed) & (other_place <= other_size - needed)
 
     labels = link_buckets(entries, comparable, linked).withColumnRenamed("item", "set_id")
-    rows = (described.select("id", "n_shingles", "set_id").join(labels, "set_id", "left")
-            .withColumn("component", F.coalesce("component", "set_id")))
+    rows = rows.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     first = rows.groupBy("component").agg(F.min("id").alias("component_id"))
     return (rows.join(first, "component", "left")
             .select(F.col("id").alias(id_col), "n_shingles",

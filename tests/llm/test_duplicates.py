@@ -5,8 +5,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rxaudit.llm.linking import components
+from rxaudit.llm.linking import components, near_keys
 from rxaudit.llm.near_duplicates import similar_documents
 from rxaudit.llm.repeated_passages import bands_for, equal_words, repeated_passages
 from rxaudit.llm.shingles import word_hashes
@@ -118,3 +119,11 @@ def test_more_recall_needs_more_bands():
 def test_word_hashes_follow_ascii_spaces_and_case():
     assert np.array_equal(word_hashes("Ab c  D\x0bé".encode()), word_hashes("ab c d é".encode()))
     assert len(word_hashes(b"a" * 3_000_000 + b" b")) == 2
+
+
+def test_filter_keeps_all_wanted_keys_and_few_others(spark):
+    rows = spark.range(20000).select("id", F.xxhash64("id").alias("key"))
+    wanted = rows.filter("id % 50 = 0").select("key")
+    kept = {r.id for r in near_keys(rows, wanted, "key").collect()}
+    assert kept >= set(range(0, 20000, 50)) and len(kept) < 420
+    assert near_keys(rows, wanted.limit(0), "key").isEmpty()
