@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxaudit.llm.linking import link_buckets, stored
+from rxaudit.llm.linking import link_buckets, near_keys, stored
 from rxaudit.llm.shingles import mix, shingle_hashes, word_hashes
 from rxaudit.session import ship_package
 
@@ -218,9 +218,9 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
 
     def read(wanted: DataFrame, column: str) -> DataFrame:
         """One copy of each text of which something is wanted, with the array of what is."""
-        wanted = wanted.groupBy("text_key").agg(F.collect_set(column).alias("wanted")).join(owners, "text_key")
+        wanted = stored(wanted.groupBy("text_key").agg(F.collect_set(column).alias("wanted")).join(owners, "text_key"), "wanted")
         # What texts are joined with grows with the documents, so that it is never sent whole to all tasks.
-        return texts.join(wanted.hint("merge"), ["text_key", "doc"]).select("text_key", "text", "wanted")
+        return near_keys(texts, wanted, "text_key").join(wanted.hint("merge"), ["text_key", "doc"]).select("text_key", "text", "wanted")
 
     def alike(pairs: DataFrame) -> DataFrame:
         asked = pairs.select(F.explode(F.array("hub", "item")).alias("item")).distinct()
