@@ -176,19 +176,20 @@ def _meeting_sets(described: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
                    .groupBy(F.col("set_id").alias("item"), F.col("n_shingles").alias("size"))
                    .agg(F.min(F.struct("text_key", F.coalesce("id", F.lit(0)).alias("id"), "bitmap", "marks")).alias("x"))
                    .select("item", "size", "x.*"), "items")
-    return entries, known, stored(described.select("id", "n_shingles", "set_id"), "rows")
+    return entries, known, stored(described.select("id", "text_key", "n_shingles", "set_id"), "rows")
 
 
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75,
-                      width: int = 5, orders: int = 3) -> DataFrame:
+                      width: int = 5, orders: int = 3, hash_col: str | None = None) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
 
     Documents are linked when 100 * shared >= ``percent`` * all distinct shingles of
     ``width`` words; ``component_id`` is the smallest id reachable by links. Copies are
     compared once, as one set. A text with fewer words is a single shingle; a null text
     or one without words has no shingle and no link, and keeps its own id. Rows that
-    repeat an id each give a row; null ids are kept and never name a component. Other
-    columns are ignored. An empty table gives an empty result.
+    repeat an id each give a row; null ids are kept and never name a component. To tell
+    them apart, name a ``hash_col`` for the ``xxhash64`` of each text. Other columns are
+    ignored. An empty table gives an empty result.
     """
     spark = documents.sparkSession
     ship_package(spark, "rxaudit")
@@ -235,4 +236,5 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     first = rows.groupBy("component").agg(F.min("id").alias("component_id"))
     return (rows.join(first, "component", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
-                    F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id")))
+                    F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
+                    *([F.col("text_key").alias(hash_col)] if hash_col else [])))
