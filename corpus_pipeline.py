@@ -34,12 +34,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """The document with the smallest id of each group of near copies.
 
     Rows that repeat an id and a text count once. Documents without an id stay, since no
-    group is named after them, and so do those without words.
+    group is named after them, and so do those without words. Where an id has several texts,
+    only those that are near copies of another document's go.
     """
-    groups = stored(similar_documents(docs), "groups").filter("doc_id is not null")
-    copies = stored(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    groups = stored(similar_documents(docs, hash_col="text_hash"), "groups").filter("doc_id is not null")
+    copies = stored(groups.filter("doc_id <> component_id").select("doc_id", "text_hash").distinct(), "copies")
     repeated = stored(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    is_copy = (docs["doc_id"] == copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"])
+    kept = docs.join(copies, is_copy, "left_anti")
     if repeated.isEmpty():
         return kept
     once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
