@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each
 from rxaudit.llm.linking import components, near_keys
 from rxaudit.llm.near_duplicates import similar_documents
 from rxaudit.llm.repeated_passages import bands_for, equal_words, repeated_passages
@@ -127,3 +128,12 @@ def test_filter_keeps_all_wanted_keys_and_few_others(spark):
     kept = {r.id for r in near_keys(rows, wanted, "key").collect()}
     assert kept >= set(range(0, 20000, 50)) and len(kept) < 420
     assert near_keys(rows, wanted.limit(0), "key").isEmpty()
+
+
+def test_pipeline_keeps_the_other_text_of_an_id(spark, tmp_path):
+    """Texts made up for the test: document 5 has a copy of document 1 and a text of its own, twice."""
+    rng = random.Random(8)
+    shared, own = " ".join(words(rng, 60)), " ".join(words(rng, 60))
+    rows = [(1, shared), (5, shared + " more"), (5, own), (5, own), (6, None), (None, shared), (7, "")]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(1, shared), (5, own), (6, None), (None, shared), (7, "")], key=repr)
