@@ -32,3 +32,15 @@ def test_empty_store_keeps_schema(spark, tmp_path):
     store.write_runs(empty, path)
     out = store.read_runs(spark, path)
     assert out.count() == 0 and out.columns == ["run_id", "q"]
+
+
+def _files(folder):
+    return [p for p in folder.rglob("part-*") if not p.name.endswith(".crc")]
+
+
+def test_files_do_not_grow_with_runs(spark, tmp_path):
+    rows = spark.range(400).selectExpr("concat('run-', id) AS run_id", "double(id) AS q")
+    store.write_runs(rows, str(tmp_path))
+    assert len(_files(tmp_path / "data")) <= store.KEY_PARTS
+    assert store.read_runs(spark, str(tmp_path)).count() == 400
+    assert _counts(store.read_runs(spark, str(tmp_path), keys=["run-7", "run-8"])) == {"run-7": (1, 7.0), "run-8": (1, 8.0)}
