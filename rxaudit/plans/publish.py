@@ -13,6 +13,7 @@ from rxaudit.operators import reconcile as R
 from rxaudit.operators.filters import filter_fills, filter_purchases
 from rxaudit.session import new_work_dir
 from rxaudit.sources import store
+from rxaudit.sources.export import MANY_FILES
 from rxaudit.tables import Tables
 
 SECTION_COLUMNS = ("run_id", "section", "bin_group", "file_name", "rows")
@@ -92,7 +93,15 @@ def report_records(report: DataFrame) -> DataFrame:
 def report_records_query(spark, folder):
     from rxaudit.plans.reports import reconcile_query
 
-    recs = report_records(reconcile_query(spark, folder))
-    path = new_work_dir(spark, "records")
-    recs.select("run_id", "record").write.partitionBy("run_id").text(path)
+    # The report is stored once: its records are written and returned, and need each run's distributors first.
+    stored = new_work_dir(spark, "report")
+    reconcile_query(spark, folder).write.parquet(stored)
+    recs = report_records(spark.read.parquet(stored))
+    write_records(recs, new_work_dir(spark, "records"))
     return recs
+
+
+def write_records(records: DataFrame, path: str) -> None:
+    """Write each run's records as JSON lines in a folder of its own, few files a run."""
+    (records.select("run_id", "record").hint("rebalance", "run_id")
+     .write.options(**MANY_FILES).partitionBy("run_id").text(path))
