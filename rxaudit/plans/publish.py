@@ -24,7 +24,7 @@ def export_report(t: Tables, root: str, passing: DataFrame) -> DataFrame:
 
     Sections: ``comparison`` (reconcile rows), ``bin_summary`` and ``bin_detail``
     (per BIN group), ``distributor_copy`` (cells of each current distributor
-    upload). Each is a run-keyed store partitioned by run (and group or file),
+    upload). Each is a run-keyed store partitioned by run (and group),
     so rewriting a run replaces its sections and leaves other runs alone.
     """
     spark = t.spark
@@ -41,7 +41,7 @@ def export_report(t: Tables, root: str, passing: DataFrame) -> DataFrame:
         "comparison": (rep, ()),
         "bin_summary": (summ, ("bin_group",)),
         "bin_detail": (det, ("bin_group",)),
-        "distributor_copy": (copies.select("run_id", "file_name", "sheet", "row_no", "cells"), ("file_name",)),
+        "distributor_copy": (copies.select("run_id", "file_name", "sheet", "row_no", "cells"), ()),
     }
     for name, (df, parts) in sections.items():
         store.write_runs(df, os.path.join(root, name), runs=passing, partitions=parts)
