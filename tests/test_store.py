@@ -44,3 +44,14 @@ def test_files_do_not_grow_with_runs(spark, tmp_path):
     assert len(_files(tmp_path / "data")) <= store.KEY_PARTS
     assert store.read_runs(spark, str(tmp_path)).count() == 400
     assert _counts(store.read_runs(spark, str(tmp_path), keys=["run-7", "run-8"])) == {"run-7": (1, 7.0), "run-8": (1, 8.0)}
+
+
+def test_current_rows_are_not_shuffled(spark, tmp_path):
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    store.write_runs(spark.range(40).selectExpr("string(id) AS run_id", "1.0D AS q"), str(tmp_path))
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = store.read_runs(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
