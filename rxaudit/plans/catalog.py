@@ -209,14 +209,15 @@ def read_table_query(spark, folder, n_runs: int = 5):
 def stamp_rows(facts: DataFrame, run_col: str = "run_id") -> DataFrame:
     """Stamp rows with a stable unique ``row_id``, load time and seven-day expiry.
 
-    Identical rows are counted (partial aggregation, so a large group of copies
-    is reduced map-side) and regenerated with an occurrence number, which makes
-    the id unique and the same on every stamping of the same input.
+    Identical rows are counted and regenerated with an occurrence number, which makes
+    the id unique and the same on every stamping of the same input. Rows are shuffled
+    before they are counted: nearly all differ, so counting them where they are read
+    would hold whole input files in memory.
     """
     from rxaudit.functions.text import lineage_columns
 
     cols = [c for c in facts.columns]
-    counted = facts.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = facts.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     rows = counted.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop("_copies")
     keyed = rows.withColumnRenamed("loaded_at", "_source_loaded_at") if "loaded_at" in cols else rows
     key_cols = [c if c != "loaded_at" else "_source_loaded_at" for c in cols if c != run_col] + ["_n"]
