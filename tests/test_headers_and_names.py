@@ -7,7 +7,7 @@ import pytest
 from fixtures import bins, distributors, fills, lines
 from rxaudit.operators.bins import bin_report
 from rxaudit.operators.mapping import alias_maps, locate_header
-from rxaudit.operators.sales import drop_disclaimer, sheet_rows
+from rxaudit.operators.sales import drop_disclaimer, header_facts, raw_measures, sheet_rows, source_json
 from rxaudit.session import shared_dir
 
 
@@ -47,3 +47,15 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(Cluster())
+
+
+def test_what_a_header_says_is_computed_once_for_each_sheet(spark):
+    from pyspark.sql import functions as F
+
+    grid = spark.createDataFrame([("f", "One", 0, ["Total Sales", "A", "A"]), ("f", "One", 1, [" -1 ", "2", None]),
+                                  ("f", "One", 2, [" 7 ", "x", " "])], "file_name string, sheet string, row_no long, cells array<string>")
+    rows = sheet_rows(grid, "One", **header_facts((("Total Sales", "total_sales"), ("None", "none"))))
+    got = rows.orderBy("row_no").select("names", raw_measures(), source_json(F.col("header"), F.col("cells"), F.col("names"))).collect()
+    assert [tuple(r) for r in got] == [
+        (["Total Sales", "A", "A.1"], [0.0, 0.0], '{"Total Sales":" -1 ","A":"2","A.1":null}'),
+        (["Total Sales", "A", "A.1"], [7.0, 0.0], '{"Total Sales":" 7 ","A":"x","A.1":" "}')]
