@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rxaudit.operators import sales as S
 from rxaudit.plans.workbooks import store_sales
+from rxaudit.session import cut_lineage
 from rxaudit.sources import store
 
 LOG_COLUMNS = ("file_name", "route", "status", "rows_loaded")
@@ -50,8 +51,9 @@ def workbook_batch(roster: DataFrame, out: str):
         store.write_runs(batch.withColumn("arrival", F.lit(str(batch_id))), staged, key="arrival")
         touched = batch.select("file_name").distinct()
         spark = batch.sparkSession
-        rows = store.read_runs(spark, staged, key="arrival").drop("arrival") \
-            .join(touched, "file_name", "left_semi").dropDuplicates(["file_name", "sheet", "row_no"])
+        # Each level and check of the load reads these rows again.
+        rows = cut_lineage(store.read_runs(spark, staged, key="arrival").drop("arrival")
+                           .join(touched, "file_name", "left_semi").dropDuplicates(["file_name", "sheet", "row_no"]))
         log = load_workbooks(rows, roster, out)
         store.write_runs(log, os.path.join(out, "log"), runs=touched, key="file_name")
     return process

@@ -59,3 +59,14 @@ def test_what_a_header_says_is_computed_once_for_each_sheet(spark):
     assert [tuple(r) for r in got] == [
         (["Total Sales", "A", "A.1"], [0.0, 0.0], '{"Total Sales":" -1 ","A":"2","A.1":null}'),
         (["Total Sales", "A", "A.1"], [7.0, 0.0], '{"Total Sales":" 7 ","A":"x","A.1":" "}')]
+
+
+def test_a_drop_is_gathered_once(spark, tmp_path, monkeypatch):
+    from rxaudit.streaming import workbooks
+
+    drop = spark.createDataFrame([("f", "One", 0, ["A"])], "file_name string, sheet string, row_no long, cells array<string>")
+    offered = []
+    monkeypatch.setattr(workbooks, "load_workbooks", lambda cells, roster, out: offered.append(cells) or cells.select("file_name"))
+    workbooks.workbook_batch(None, str(tmp_path))(drop, 0)
+    assert offered[0].count() == 1
+    assert "Exchange" not in offered[0]._jdf.queryExecution().executedPlan().toString()
