@@ -20,6 +20,11 @@ NDC,Drug,Qty,Pack,BIN,
 115169449.0,Alpha,30,30,,
 GRAND TOTAL,,90,,,"""
 
+def plan(df):
+    """The plan that Spark runs, as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 GRID = "upload_id string, sheet string, row_no long, cells array<string>"
 
 
@@ -141,3 +146,14 @@ def test_export_cleaned_writes_header_then_rows_in_order(spark, tmp_path):
     got = [(r["line_no"], r["line"]) for r in read_lines(spark, path).orderBy("line_no").collect()]
     assert got == [(0, "NDC,Drug,Qty,Pack,BIN"), (1, "0115-1694-49,Alpha,60,30,004336"),
                    (2, '9,"a ""b"", c",1,1,'), (3, "115169449.0,Alpha,30,30,")]
+
+
+def test_cells_are_cleaned_once(spark):
+    text = plan(C.normalize_cells(acme_grid(spark)))
+    assert "exists(cells" in text and "exists(transform" not in text
+
+
+def test_cleaned_rows_are_computed_once(spark):
+    rows, issues = C.clean_files(acme_grid(spark))
+    assert "Exchange" not in plan(rows)
+    assert rows.count() == 2 and issues.count() == 0
