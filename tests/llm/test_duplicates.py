@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each
-from rxaudit.llm.linking import components, near_keys
+from rxaudit.llm.linking import components, near_keys, stored
 from rxaudit.llm.near_duplicates import similar_documents
 from rxaudit.llm.repeated_passages import bands_for, equal_words, repeated_passages
 from rxaudit.llm.shingles import word_hashes
@@ -137,3 +137,15 @@ def test_pipeline_keeps_the_other_text_of_an_id(spark, tmp_path):
     rows = [(1, shared), (5, shared + " more"), (5, own), (5, own), (6, None), (None, shared), (7, "")]
     kept = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(1, shared), (5, own), (6, None), (None, shared), (7, "")], key=repr)
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {path for path in manager.getAllFiles().mkString("|").split("|") if "shuffle_" in path}
+
+    before = shuffles()
+    counts = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count(), "counts")
+    assert not shuffles() - before
+    assert counts.count() == 7
