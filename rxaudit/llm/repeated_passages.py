@@ -12,6 +12,7 @@ word to where it really differs from the document that keeps it.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxaudit.llm.linking import link_buckets, near_keys, stored
-from rxaudit.llm.shingles import mix, shingle_hashes, word_hashes
+from rxaudit.llm.shingles import mix, shingle_hashes, word_hashes, word_spans
 from rxaudit.session import ship_package
 
 
+#: Texts are cut together until they have this many bytes.
+TOGETHER = 1 << 17
+
+
 def bands_for(percent: int, recall: float) -> int:
     """The number of single-hash bands in which paragraphs of this similarity collide with this chance."""
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - percent / 100)))
@@ -33,8 +38,17 @@ def _distinct(rows: np.ndarray) -> np.ndarray:
     return np.concatenate([np.ones((len(rows), 1), bool), rows[:, 1:] != rows[:, :-1]], axis=1)
 
 
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` values in a row."""
+    out, done = values, 1
+    while 2 * done <= width:
+        out = np.minimum(out[:-done], out[done:])
+        done *= 2
+    return np.minimum(out[:len(values) - width + 1], out[width - done:]) if done < width else out
+
+
 class Cutter:
-    """Finds the paragraphs of a text: where each starts, its content as one hash, and the shingles of all."""
+    """Finds the paragraphs of texts: where each starts, its content as one hash, and its shingles."""
 
     def __init__(self, shortest: int, width: int):
         # A passage of ``shortest`` words holds a whole nearby window and, from any place in it, a whole paragraph.
@@ -42,22 +56,98 @@ class Cutter:
         self.window = shortest - self.words + 1
         self.width, self.shingles = width, self.words - width + 1
 
-    def cut(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(starts, names, shingles)`` with a sorted row of shingles for each paragraph; equal sets have one name."""
-        hashes = shingle_hashes(word_hashes(text), self.width)
-        if len(hashes) < self.shingles:
-            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, self.shingles), np.uint64)
-        near = np.lib.stride_tricks.sliding_window_view(hashes, min(self.window, len(hashes)))
-        starts = near.argmin(axis=1) + np.arange(len(near))
-        starts = np.unique(starts[starts <= len(hashes) - self.shingles])
-        rows = np.sort(np.lib.stride_tricks.sliding_window_view(hashes, self.shingles)[starts], axis=1)
-        return starts, mix((mix(rows, 1) * _distinct(rows)).sum(axis=1)).view(np.int64), rows
+    def cut(self, texts: pa.Array) -> Iterator[Paragraphs]:
+        """The paragraphs of all texts, of some texts at a time, since short arrays cost as much as longer ones."""
+        group, size, first = [], 0, 0
+        for row, text in enumerate(texts):
+            group.append(text.as_py() or b"")
+            size += len(group[-1])
+            if size >= TOGETHER or row == len(texts) - 1:
+                yield Paragraphs(self, group, first)
+                group, size, first = [], 0, row + 1
 
 
-def _parity(rows: np.ndarray) -> np.ndarray:
-    """64 bits for each sorted row: the parity of the distinct shingles that fall on each."""
-    bits = np.where(_distinct(rows), np.uint64(1) << (rows >> np.uint64(58)), np.uint64(0))
-    return np.bitwise_xor.reduce(bits, axis=1).view(np.int64)
+class Paragraphs:
+    """The paragraphs of some texts, each a run of shingles; equal sets of shingles have one name.
+
+    ``row`` counts the texts from ``first`` on and ``starts`` the words of each. Sums and minima over
+    the runs come from all words at once. Only runs that hold a shingle twice are looked at by themselves.
+    """
+
+    def __init__(self, cutter: Cutter, texts: list[bytes], first: int):
+        self.size = cutter.shingles
+        joined = b" ".join(texts)
+        words = word_hashes(joined)
+        ends = np.cumsum([len(text) + 1 for text in texts])
+        ends = np.searchsorted(word_spans(joined)[0], ends)
+        begins = np.concatenate([[0], ends[:-1]])
+        # Shingles and runs that reach into the next text are left out by these bounds.
+        counts = ends - begins - cutter.width + 1
+        self.hashes = shingle_hashes(words, cutter.width)
+        at = self._places(begins, counts, cutter.window)
+        row = np.searchsorted(begins, at, "right") - 1
+        inside = at <= begins[row] + counts[row] - self.size
+        self.at, row = at[inside], row[inside]
+        self.row, self.starts = row + first, self.at - begins[row]
+        self.repeats = self._repeats()
+        sums = self._over_runs(np.add, mix(self.hashes, 1), np.subtract)
+        rows = self.rows(self.repeats)
+        sums[self.repeats] = (mix(rows, 1) * _distinct(rows)).sum(axis=1)
+        self.names = mix(sums).view(np.int64)
+
+    def _places(self, begins: np.ndarray, counts: np.ndarray, window: int) -> np.ndarray:
+        """Where a shingle's hash is the first smallest one of ``window`` in a row, or of all in a shorter text."""
+        short = np.flatnonzero((counts >= self.size) & (counts < window))
+        places = [begins[i] + self.hashes[begins[i]:begins[i] + counts[i]].argmin() for i in short]
+        long = np.flatnonzero((counts >= self.size) & (counts >= window))
+        if len(long):
+            near = np.lib.stride_tricks.sliding_window_view(self.hashes, window)
+            low = _lowest(self.hashes, window)
+            # The place moves on when a smaller hash comes in or the smallest one is left behind.
+            moved = np.concatenate([[True], (low[1:] != low[:-1]) | (self.hashes[:len(low) - 1] == low[:-1])])
+            moved[begins[long]] = True
+            edges = np.zeros(len(low) + 1, np.int8)
+            edges[begins[long]] += 1
+            edges[begins[long] + counts[long] - window + 1] -= 1
+            moved = np.flatnonzero(moved & (np.cumsum(edges[:-1], dtype=np.int8) > 0))
+            places.extend(near[moved].argmin(axis=1) + moved)
+        return np.sort(np.array(places, np.int64))
+
+    def _repeats(self) -> np.ndarray:
+        """Marks the paragraphs that hold a shingle twice."""
+        # For each place, the last one before it with the same shingle.
+        before = np.full(len(self.hashes), -1)
+        for distance in range(min(self.size, len(before)) - 1, 0, -1):
+            same = np.flatnonzero(self.hashes[distance:] == self.hashes[:-distance])
+            before[same + distance] = same
+        return -_lowest(-before, self.size)[self.at] >= self.at if len(self.at) else np.empty(0, bool)
+
+    def _over_runs(self, add: np.ufunc, values: np.ndarray, without: np.ufunc) -> np.ndarray:
+        """The values of each paragraph added up."""
+        total = np.concatenate([np.zeros(1, np.uint64), add.accumulate(values)])
+        return without(total[self.at + self.size], total[self.at])
+
+    def rows(self, which: np.ndarray) -> np.ndarray:
+        """The sorted shingles of some paragraphs."""
+        return np.sort(self.hashes[self.at[which][:, None] + np.arange(self.size)], axis=1)
+
+    def lowest(self, seed: int) -> np.ndarray:
+        """The MinHash of each paragraph."""
+        return mix(_lowest(mix(self.hashes, seed), self.size)[self.at], seed) if len(self.at) else np.empty(0, np.uint64)
+
+    def sizes(self) -> np.ndarray:
+        """The number of distinct shingles of each paragraph."""
+        sizes = np.full(len(self.at), self.size)
+        sizes[self.repeats] = _distinct(self.rows(self.repeats)).sum(axis=1)
+        return sizes
+
+    def parity(self) -> np.ndarray:
+        """64 bits for each paragraph: the parity of the distinct shingles that fall on each."""
+        bits = self._over_runs(np.bitwise_xor, np.uint64(1) << (self.hashes >> np.uint64(58)), np.bitwise_xor)
+        rows = self.rows(self.repeats)
+        bits[self.repeats] = np.bitwise_xor.reduce(
+            np.where(_distinct(rows), np.uint64(1) << (rows >> np.uint64(58)), np.uint64(0)), axis=1)
+        return bits.view(np.int64)
 
 
 def _bands(cutter: Cutter, bands: int):
@@ -66,11 +156,11 @@ def _bands(cutter: Cutter, bands: int):
     def work(batches):
         for batch in batches:
             first: dict[int, int | None] = {}
-            out = []
-            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
-                _, names, rows = cutter.cut(text.as_py())
-                new = []
-                for i, name in enumerate(names.tolist()):
+            out = [(np.empty(0, np.int64),) * 5]
+            ids = batch.column("doc").to_numpy()
+            for found in cutter.cut(batch.column("text")):
+                docs, new = ids[found.row], []
+                for i, (name, doc) in enumerate(zip(found.names.tolist(), docs.tolist())):
                     if name not in first:
                         first[name] = doc
                     elif first[name] in (None, doc):
@@ -78,11 +168,11 @@ def _bands(cutter: Cutter, bands: int):
                     else:
                         first[name] = None
                     new.append(i)
-                low = [mix(mix(rows[new], 10 + band).min(axis=1), 10 + band) if new else rows[:0, 0] for band in range(bands)]
-                out.append((np.concatenate(low).view(np.int64), np.tile(names[new], bands), np.full(len(new) * bands, doc),
-                            np.tile(_distinct(rows[new]).sum(axis=1), bands), np.tile(_parity(rows[new]), bands)))
-            columns = (np.concatenate(x) for x in zip(*out)) if out else (np.empty(0, np.int64),) * 5
-            yield pa.record_batch(dict(zip(("bucket", "item", "doc", "size", "bits"), map(pa.array, columns))))
+                if new:
+                    low = [found.lowest(10 + band)[new] for band in range(bands)]
+                    out.append((np.concatenate(low).view(np.int64),
+                                *(np.tile(x[new], bands) for x in (found.names, docs, found.sizes(), found.parity()))))
+            yield pa.record_batch(dict(zip(("bucket", "item", "doc", "size", "bits"), (pa.array(np.concatenate(x)) for x in zip(*out)))))
 
     return work
 
@@ -92,12 +182,9 @@ def _places(cutter: Cutter):
 
     def work(batches):
         for batch in batches:
-            cuts = [cutter.cut(text.as_py()) for text in batch.column("text")]
-            names = np.concatenate([np.empty(0, np.int64), *(c[1] for c in cuts)])
-            row = np.repeat(np.arange(len(cuts)), [len(c[0]) for c in cuts])
-            starts = np.concatenate([np.empty(0, np.int64), *(c[0] for c in cuts)])
-            yield pa.record_batch({c: batch.column(c).take(pa.array(row)) for c in ("doc", "text_key")}
-                                  | {"start": pa.array(starts), "item": pa.array(names)})
+            for found in cutter.cut(batch.column("text")):
+                yield pa.record_batch({c: batch.column(c).take(pa.array(found.row)) for c in ("doc", "text_key")}
+                                      | {"start": pa.array(found.starts), "item": pa.array(found.names)})
 
     return work
 
@@ -107,20 +194,18 @@ def _shingles(cutter: Cutter):
 
     def work(batches):
         for batch in batches:
-            names, rows = [np.empty(0, np.int64)], [np.empty((0, cutter.shingles), np.uint64)]
-            for text, wanted in zip(batch.column("text"), batch.column("wanted")):
-                _, found, shingles = cutter.cut(text.as_py())
-                asked = np.isin(found, wanted.values.to_numpy())
-                names.append(found[asked])
-                rows.append(shingles[asked])
-            yield pa.record_batch({"item": pa.array(np.concatenate(names)), "shingles": _lists(rows)})
+            for found in cutter.cut(batch.column("text")):
+                rows = np.unique(found.row)
+                wanted = batch.column("wanted").take(pa.array(rows)).flatten().to_numpy()
+                names, which = np.unique(found.names, return_index=True)
+                asked = np.isin(names, wanted)
+                yield pa.record_batch({"item": pa.array(names[asked]), "shingles": _lists(found.rows(which[asked]))})
 
     return work
 
 
-def _lists(rows: list[np.ndarray]) -> pa.ListArray:
-    """Arrays of equally long rows as one column of lists."""
-    values = np.concatenate(rows)
+def _lists(values: np.ndarray) -> pa.ListArray:
+    """The rows of an array as one column of lists."""
     ends = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel().view(np.int64)))
 

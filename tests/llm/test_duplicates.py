@@ -4,14 +4,15 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each
 from rxaudit.llm.linking import components, near_keys, stored
 from rxaudit.llm.near_duplicates import similar_documents
-from rxaudit.llm.repeated_passages import bands_for, equal_words, repeated_passages
-from rxaudit.llm.shingles import word_hashes
+from rxaudit.llm.repeated_passages import Cutter, bands_for, equal_words, repeated_passages
+from rxaudit.llm.shingles import mix, shingle_hashes, word_hashes
 
 SCHEMA = "doc_id long, text string, component_id string, n_shingles string"
 
@@ -149,3 +150,24 @@ def test_stored_rows_leave_no_shuffle_files(spark):
     counts = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count(), "counts")
     assert not shuffles() - before
     assert counts.count() == 7
+
+
+def test_paragraphs_cut_together_are_those_of_each_text():
+    rng = random.Random(8)
+    # Made up for the test: texts of few different words, so that many shingles repeat.
+    texts = [" ".join(rng.choice("abcdef"[:kinds]) for _ in range(n)).encode() for kinds in (1, 2, 6) for n in (0, 3, 29, 30, 31, 45, 200)]
+    texts.insert(3, None)
+    cutter = Cutter(50, 5)
+    (found,) = cutter.cut(pa.array(texts, pa.binary()))
+    expected = []
+    for row, text in enumerate(texts):
+        hashes = shingle_hashes(word_hashes(text), 5)
+        if len(hashes) >= cutter.shingles:
+            width = min(cutter.window, len(hashes))
+            starts = {i + int(hashes[i:i + width].argmin()) for i in range(len(hashes) - width + 1)}
+            expected += [(row, at, set(hashes[at:at + cutter.shingles].tolist())) for at in sorted(starts) if at <= len(hashes) - cutter.shingles]
+    sets = [shingles for _, _, shingles in expected]
+    assert list(zip(found.row.tolist(), found.starts.tolist())) == [(row, at) for row, at, _ in expected]
+    assert found.sizes().tolist() == [len(x) for x in sets]
+    assert found.lowest(3).tolist() == [int(mix(mix(np.array(list(x), np.uint64), 3).min(keepdims=True), 3)[0]) for x in sets]
+    assert len(set(found.names.tolist())) == len({frozenset(x) for x in sets})
