@@ -148,6 +148,24 @@ def test_export_cleaned_writes_header_then_rows_in_order(spark, tmp_path):
                    (2, '9,"a ""b"", c",1,1,'), (3, "115169449.0,Alpha,30,30,")]
 
 
+def test_each_upload_has_one_plain_file_where_spark_would_put_it(spark, tmp_path):
+    from rxaudit.sources.export import write_lines
+
+    # Ids made up for the test, with signs that folder names can't hold.
+    ids = ["u1", "a/b: 1%", "x=[y]^{z}?*", "\u00e9 \\ #'\"", None, ""]
+    lines = spark.createDataFrame([(i, n, line) for i in ids for n, line in ((2, None), (0, "head"), (1, "\u00fc,1"))],
+                                  "upload_id string, order long, line string")
+    write_lines(lines, str(tmp_path / "out"))
+    lines.repartition("upload_id").sortWithinPartitions("upload_id", "order").drop("order").write.partitionBy("upload_id").text(str(tmp_path / "spark"))
+    folders = {p.name for p in (tmp_path / "spark").iterdir() if p.is_dir()}
+    assert {p.name for p in (tmp_path / "out").iterdir()} == folders
+    for name in folders - {"upload_id=__HIVE_DEFAULT_PARTITION__"}:
+        (file,) = (tmp_path / "out" / name).iterdir()
+        assert file.read_text(encoding="utf-8") == "head\n\u00fc,1\n\n"
+    empty = (tmp_path / "out" / "upload_id=__HIVE_DEFAULT_PARTITION__").iterdir()
+    assert sorted("".join(f.read_text(encoding="utf-8") for f in empty).split("\n")) == sorted(["head", "\u00fc,1", ""] * 2 + [""])
+
+
 def test_cells_are_cleaned_once(spark):
     text = plan(C.normalize_cells(acme_grid(spark)))
     assert "exists(cells" in text and "exists(transform" not in text
