@@ -20,13 +20,15 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxaudit.llm.linking import link_buckets, near_keys, stored, stored_for
+from rxaudit.llm.linking import link_buckets, near_keys, stored, stored_for, stored_in_parts
 from rxaudit.llm.shingles import mix, shingle_hashes, word_hashes
 from rxaudit.session import ship_package
 
 #: Token counts are kept in 2**COUNTER_BITS counters, whatever the size of the corpus, in SLICES parts.
 COUNTER_BITS, SLICES = 21, 64
 BITMAP_BITS, MARK_BITS = 1024, 512
+#: Prefix tokens are shuffled in so many parts, one after the other.
+PARTS = 4
 
 
 def _tokens(text: pa.Scalar, width: int) -> np.ndarray:
@@ -79,8 +81,8 @@ def _sum_counts(batches):
 def token_rarity(texts: DataFrame, width: int) -> np.ndarray:
     """The order of magnitude of the number of documents that hold a token, for each counter (2 MB in all)."""
     schema = "part int, counts binary"
-    parts = (texts.mapInArrow(_count_tokens(width), schema).repartition(SLICES, "part")
-             .mapInArrow(_sum_counts, schema).collect())
+    parts = stored(texts.mapInArrow(_count_tokens(width), schema).repartition(SLICES, "part")
+                   .mapInArrow(_sum_counts, schema), "rarity").collect()
     levels = np.zeros((SLICES, (1 << COUNTER_BITS) // SLICES), np.uint8)
     for part, counts in parts:
         levels[part] = np.frombuffer(counts, np.uint8)
@@ -169,8 +171,10 @@ def _meeting_sets(described: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     entries = described.select(F.posexplode("prefix").alias("place", "bucket"), F.col("set_id").alias("item"),
                                F.col("n_shingles").alias("size"))
     bucket = Window.partitionBy("bucket")
-    entries = stored(entries.withColumn("lo", F.min("item").over(bucket)).withColumn("hi", F.max("item").over(bucket))
-                     .filter("lo <> hi").select("bucket", "item", "size", "place").distinct(), "entries")
+    shared = (entries.filter(F.pmod("bucket", F.lit(PARTS)) == part)
+              .withColumn("lo", F.min("item").over(bucket)).withColumn("hi", F.max("item").over(bucket))
+              .filter("lo <> hi").select("bucket", "item", "size", "place").distinct() for part in range(PARTS))
+    entries = stored_in_parts(shared, "entries")
     items = entries.select(F.col("item").alias("set_id")).distinct()
     known = stored(described.filter("size(bitmap) > 0").join(items, "set_id", "left_semi")
                    .groupBy(F.col("set_id").alias("item"), F.col("n_shingles").alias("size"))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each
-from rxaudit.llm.linking import components, near_keys, stored
-from rxaudit.llm.near_duplicates import similar_documents
+from rxaudit.llm.linking import components, near_keys, stored, stored_in_parts
+from rxaudit.llm.near_duplicates import similar_documents, token_rarity
 from rxaudit.llm.repeated_passages import Cutter, bands_for, equal_words, repeated_passages
 from rxaudit.llm.shingles import mix, shingle_hashes, word_hashes
 
@@ -140,18 +141,48 @@ def test_pipeline_keeps_the_other_text_of_an_id(spark, tmp_path):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(1, shared), (5, own), (6, None), (None, shared), (7, "")], key=repr)
 
 
-def test_stored_rows_leave_no_shuffle_files(spark):
+def shuffle_files(spark):
     manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {path for path in manager.getAllFiles().mkString("|").split("|") if "shuffle_" in path}
+
+
+def leaves_shuffle_files(spark, before):
+    """Whether files other than those of ``before`` stay; Spark deletes them in the background."""
+    end = time.monotonic() + 10
+    while shuffle_files(spark) - before:
+        if time.monotonic() > end:
+            return True
+        time.sleep(0.05)
+    return False
 
-    def shuffles():
-        return {path for path in manager.getAllFiles().mkString("|").split("|") if "shuffle_" in path}
 
-    before = shuffles()
+def test_stored_rows_leave_no_shuffle_files(spark):
+    before = shuffle_files(spark)
     counts = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count(), "counts")
-    assert not shuffles() - before
+    assert not shuffle_files(spark) - before
     assert counts.count() == 7
 
 
+def test_each_stored_part_starts_without_the_shuffle_files_of_the_last(spark):
+    before = shuffle_files(spark)
+
+    def parts():
+        for part in range(3):
+            assert not leaves_shuffle_files(spark, before)
+            yield spark.range(1000).filter(F.col("id") % 3 == part).groupBy((F.col("id") % 21).alias("key")).count()
+
+    counts = stored_in_parts(parts(), "counts")
+    assert not leaves_shuffle_files(spark, before)
+    assert sorted(row["key"] for row in counts.collect()) == list(range(21))
+
+
+def test_counting_tokens_leaves_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    texts = spark.createDataFrame([(b"one two three",), (b"one two three",)], "text binary")
+    assert token_rarity(texts, 5).max() == 1
+    assert not leaves_shuffle_files(spark, before)
+
+
 def test_paragraphs_cut_together_are_those_of_each_text():
     rng = random.Random(8)
     # Made up for the test: texts of few different words, so that many shingles repeat.
